@@ -1,0 +1,20 @@
+"""Size guards for joins: broadcast only what is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; scans at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it is proven to hold at most ``max_rows`` rows.
+
+    Beyond the bound the frame is returned unmarked and Spark's size-based planning (and
+    adaptive execution at run time) chooses a shuffle join instead.
+    """
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
