@@ -80,8 +80,16 @@ def stored_facts(view: DataFrame, existing: DataFrame | None, now) -> DataFrame:
 
 
 def average_2dp(total, count):
-    """``total / count`` rounded half-up once to two decimals (exact decimal division)."""
-    return (F.col(total).cast("decimal(20,0)") / F.col(count).cast("decimal(20,0)")).cast("decimal(18,2)")
+    """``total / count`` rounded half away from zero to two decimals, exactly.
+
+    ``total`` holds at most two decimals (stay sums are whole, costs are in cents), so it is
+    scaled to whole cents and divided with integer division; no intermediate rounding occurs.
+    """
+    cents = (F.col(total).cast("decimal(38,2)") * F.lit(100)).cast("decimal(38,0)")
+    n = F.col(count).cast("decimal(38,0)")
+    halves = F.call_function("div", F.abs(cents) * F.lit(2) + n, n * F.lit(2))
+    rounded = F.signum(cents).cast("bigint") * halves
+    return (rounded.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
 
 
 def daily_summary(facts: DataFrame, days: DataFrame) -> DataFrame:

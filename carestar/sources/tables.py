@@ -54,7 +54,7 @@ class Warehouse:
 
     def replace_days(self, df: DataFrame, name: str) -> None:
         """Replace every day present in ``df``; days absent from ``df`` stay untouched."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rebalanced(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.path(name)))
 
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
@@ -65,7 +65,17 @@ class Warehouse:
 
     def write_partitioned(self, df: DataFrame, name: str) -> None:
         """Rewrite a whole day-partitioned table."""
-        df.write.mode("overwrite").partitionBy(PARTITION).parquet(self.path(name))
+        rebalanced(df).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path(name))
+
+    def rows_per_day(self, name: str) -> DataFrame:
+        """Rows per stored day, answered from Parquet footers (no data pages are read)."""
+        return self.spark.read.parquet(self.path(name)).groupBy(PARTITION).count()
+
+
+def rebalanced(df: DataFrame) -> DataFrame:
+    """Cluster rows by day before a partitioned write, so each day lands in few files; adaptive
+    execution splits a day that is too large for one task and merges small ones."""
+    return df.hint("rebalance", PARTITION)
 
 
 def as_date(d) -> dt.date:
