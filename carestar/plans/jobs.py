@@ -494,3 +494,39 @@ def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return episodes.care_episodes(clean_of(spark, source_dir))
+
+
+# ---------------------------------------------------------------- models and linkage
+
+
+def stay_prediction(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted stay for facts from November on, trained on earlier facts; the model is saved."""
+    from carestar.operators.facts import facts_with_versions
+    from carestar.operators.models import predict_stay
+
+    wh = warehouse_for(spark, source_dir, root)
+    return predict_stay(facts_with_versions(clean_of(spark, source_dir)), wh.path("models/stay"))
+
+
+def cost_prediction(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Predicted cost for priced facts from November on, trained on earlier facts; the model is saved."""
+    from carestar.operators.facts import facts_with_versions
+    from carestar.operators.models import predict_cost
+
+    wh = warehouse_for(spark, source_dir, root)
+    return predict_cost(facts_with_versions(clean_of(spark, source_dir)), wh.path("models/cost"))
+
+
+def readmission_risk(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Readmission risk of every discharge from a logistic model; the model is saved."""
+    from carestar.operators.models import readmission_risk as score
+
+    wh = warehouse_for(spark, source_dir, root)
+    return score(clean_of(spark, source_dir), wh.path("models/readmission"))
+
+
+def patient_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines without a usable patient id linked to the most likely known patient."""
+    from carestar.operators.linkage import link
+
+    return link(read_lines(spark, source_dir), clean_of(spark, source_dir))
