@@ -17,7 +17,8 @@ from carestar import schemas
 from carestar.functions import null_token
 from carestar.sources.feed import header_flags, header_names
 
-# CSV dialect shared by writer and reader: quoted fields, doubled quotes, spaces kept.
+# CSV dialect shared by writer and reader: a header line, quoted fields with doubled quotes,
+# surrounding spaces kept, NULL as an empty field (an empty string is written as "").
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -26,7 +27,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -36,9 +36,9 @@ def read_landed(spark: SparkSession, root: str, manifest: DataFrame, width: int,
 
     ``manifest`` gives each file's identity and header; by default the identity is the path
     relative to ``root``, and ``file_id`` (a function of the file path column) can derive it
-    otherwise. Files whose header
-    lacks a stay-date column are reported in ``unreadable`` with a reason and not read; standard
-    columns a header lacks are NULL; extra columns are dropped; null tokens become NULL.
+    otherwise. Files whose header lacks a stay-date column are reported in ``unreadable`` with a
+    reason and not read; standard columns a header lacks are NULL; extra columns are dropped;
+    null tokens become NULL.
     """
     positional = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     reader = spark.read.schema(positional)
@@ -47,7 +47,8 @@ def read_landed(spark: SparkSession, root: str, manifest: DataFrame, width: int,
     base = root.rstrip("/") + "/"
     lines = reader.option("enforceSchema", "true").option("recursiveFileLookup", "true").csv(root)
     path = F.col("_metadata.file_path")
-    ident = file_id(path) if file_id is not None else F.substring_index(path, base.split(":")[-1].lstrip("/"), -1)
+    relative = F.substring_index(F.url_decode(path), base.split(":")[-1].lstrip("/"), -1)
+    ident = file_id(path) if file_id is not None else relative
     lines = lines.withColumn("source_file", ident)
     flags = header_flags(manifest)
     files = manifest.select("source_file", "batch_date", header_names().alias("_names")).join(flags, "source_file")
