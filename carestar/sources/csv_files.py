@@ -4,7 +4,7 @@ Landed files may order, add or drop columns, so a header decides where each of t
 columns sits. All files go through one CSV scan with a positional schema wide enough for the
 widest header; Spark drops each file's header line, and a join with the manifest then binds each
 source column to its position in that file's own header. Nothing about the files passes through
-the driver.
+Spark's driver.
 """
 
 from __future__ import annotations

@@ -58,6 +58,6 @@ def normalized(rows) -> list[tuple]:
 
 def assert_same_rows(spark_rows, duck_rows, label: str = "") -> None:
     a, b = normalized(spark_rows), normalized(duck_rows)
-    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the reference SQL"
+    assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from the DuckDB statement"
     for x, y in zip(a, b):
         assert x == y, f"{label}: first difference\n spark: {x}\n   sql: {y}"
