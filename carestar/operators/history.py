@@ -42,19 +42,18 @@ def dimension_max_keys(named: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def version_as_of(clean: DataFrame, history: DataFrame) -> DataFrame:
     """Each clean row with the patient version in effect on its admission date.
 
-    Versions join on the patient id and are then filtered to valid_from <= admission < valid_to;
-    among several the latest ``valid_from`` then the greatest key wins. Rows without a version
-    keep NULL version columns.
+    One left join on the patient id with the validity range as a join condition; among several
+    matches the latest ``valid_from`` then the greatest key wins (clean rows are unique per
+    patient and day, so the ranking window is per row). Rows without a version keep NULL
+    version columns.
     """
     rows = clean.select("patient_id", "batch_date", "admission_date")
-    v = history.select("patient_id", "patient_sk", F.col("valid_from").alias("version_from"),
+    v = history.select(F.col("patient_id").alias("_pid"), "patient_sk", F.col("valid_from").alias("version_from"),
                        "valid_to", F.col("patient_name").alias("version_name"), F.col("age").alias("version_age"))
-    j = rows.join(v, "patient_id", "left").withColumn(
-        "_hit", (F.col("version_from") <= F.col("admission_date")) & (F.col("admission_date") < F.col("valid_to")))
-    hits = j.where(F.col("_hit"))
+    cond = ((rows.patient_id == v._pid) & (v.version_from <= rows.admission_date)
+            & (rows.admission_date < v.valid_to))
+    j = rows.join(v, cond, "left")
     w = Window.partitionBy("patient_id", "batch_date").orderBy(
-        F.col("version_from").desc(), F.col("patient_sk").desc_nulls_last())
-    best = hits.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-        "patient_id", "batch_date", "patient_sk", "version_from", "version_name", "version_age")
-    return rows.join(best, ["patient_id", "batch_date"], "left").select(
+        F.col("version_from").desc_nulls_last(), F.col("patient_sk").desc_nulls_last())
+    return j.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
         "patient_id", "batch_date", "admission_date", "patient_sk", "version_from", "version_name", "version_age")
