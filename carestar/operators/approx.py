@@ -32,11 +32,10 @@ def frequent_patients(lines: DataFrame, share: float = 0.01) -> DataFrame:
     holding a third of the rows to one partial count per task before the shuffle.
     """
     ids = lines.select(whole_number(null_token("patient_id")).alias("patient_id"))
-    total = lines.agg(F.count(F.lit(1)).alias("_n"))
+    total = lines.count()
     counts = ids.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("lines_est"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("lines_est") > F.col("_n") * share).select("patient_id", "lines_est"))
+    return counts.where(F.col("lines_est") > F.lit(total * share))
 
 
 def nearest_rank_value(df: DataFrame, group: str, value: str, q: float,

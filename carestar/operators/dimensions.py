@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.functions import calendar_columns
-from carestar.operators.keys import max_key, small_dense_ids
+from carestar.operators.keys import highest_key, small_dense_ids
 
 
 def distinct_members(df: DataFrame, cols) -> DataFrame:
@@ -24,7 +24,7 @@ def merge_members(dim: DataFrame, candidates: DataFrame, key: str, name: str) ->
     """
     names = candidates.where(F.col(name).isNotNull()).select(name).distinct()
     new = names.join(dim.select(name).where(F.col(name).isNotNull()), name, "left_anti")
-    keyed = small_dense_ids(new, [F.col(name)], key, base=max_key(dim, key))
+    keyed = small_dense_ids(new, [F.col(name)], key, base=highest_key(dim, key))
     return dim.select(key, name).unionByName(keyed.select(key, name))
 
 
@@ -61,6 +61,6 @@ def merge_dates(dim: DataFrame, clean: DataFrame) -> DataFrame:
     """
     dates = role_dates(clean).select("date_value")
     new = dates.join(dim.select("date_value"), "date_value", "left_anti")
-    keyed = small_dense_ids(new, [F.col("date_value")], "date_sk", base=max_key(dim, "date_sk"))
+    keyed = small_dense_ids(new, [F.col("date_value")], "date_sk", base=highest_key(dim, "date_sk"))
     cols = ["date_sk", "date_value", "day_of_week", "month_num", "quarter_num", "year_num"]
     return dim.select(*cols).unionByName(with_calendar(keyed).select(*cols))

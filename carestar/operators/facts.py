@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.operators.dimensions import member_lookup
-from carestar.operators.keys import dense_ids, max_key
+from carestar.operators.keys import dense_ids, highest_key
 from carestar.operators.scd2 import open_versions, versions_from_clean, with_version_start
 from carestar.operators.sizing import broadcast_if_small
 
@@ -74,7 +74,7 @@ def facts_with_versions(clean: DataFrame) -> DataFrame:
 
 def stored_facts(view: DataFrame, existing: DataFrame | None, now) -> DataFrame:
     """Fact table rows: ids after the highest existing id in (batch_date, patient_id) order."""
-    base = max_key(existing, "treatment_fact_id") if existing is not None else None
+    base = highest_key(existing, "treatment_fact_id") if existing is not None else 0
     keyed = dense_ids(view, ["batch_date", "patient_id"], "treatment_fact_id", base=base)
     return keyed.withColumn("inserted_at", F.lit(now).cast("timestamp_ntz")).select(*schemas.FACT.fieldNames())
 

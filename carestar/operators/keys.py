@@ -20,27 +20,27 @@ def max_key(df: DataFrame, key: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint").alias("max_key"))
 
 
+def highest_key(df: DataFrame, key: str) -> int:
+    """The highest non-NULL key as a number (0 when none): one value reaches the driver."""
+    return int(max_key(df, key).first()["max_key"])
+
+
 def _order_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def small_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
-                    base: DataFrame | None = None) -> DataFrame:
-    """Number a table of bounded size 1..n (plus ``base.max_key``) with one global window.
+def small_dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str, base: int = 0) -> DataFrame:
+    """Number a table of bounded size ``base + 1 .. base + n`` with one global window.
 
     Only for tables whose size does not grow with the data (hospitals, diseases, calendar days).
     """
     n = F.row_number().over(Window.orderBy(*_order_cols(order)))
-    if base is None:
-        return df.withColumn(id_col, n.cast("bigint"))
-    return (df.crossJoin(F.broadcast(base))
-            .withColumn(id_col, (F.col("max_key") + n).cast("bigint"))
-            .drop("max_key"))
+    return df.withColumn(id_col, (F.lit(base).cast("bigint") + n).cast("bigint"))
 
 
 def dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
-              base: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order`` (plus ``base.max_key``) without a single-partition window.
+              base: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number rows ``base + 1 .. base + n`` in ``order`` without a single-partition window.
 
     ``order`` must be total for the ids to be reproducible; ties get distinct ids in either order.
     """
@@ -60,10 +60,7 @@ def dense_ids(df: DataFrame, order: Sequence[Column | str], id_col: str,
         F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
-    ranges = ranges.withColumn("_before", before).drop("_rows")
-    if base is not None:
-        ranges = ranges.crossJoin(F.broadcast(base)).withColumn(
-            "_before", F.col("_before") + F.col("max_key")).drop("max_key")
+    ranges = ranges.withColumn("_before", before + F.lit(base).cast("bigint")).drop("_rows")
     numbered = ranged.join(F.broadcast(ranges), "_part")
     return numbered.withColumn(
         id_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
@@ -79,5 +76,5 @@ def backfill_keys(dim: DataFrame, key: str, order: Sequence[Column | str],
     keyed = dim.where(F.col(key).isNotNull())
     missing = dim.where(F.col(key).isNull()).drop(key)
     number = small_dense_ids if bounded else dense_ids
-    filled = number(missing, order, key, base=max_key(dim, key))
+    filled = number(missing, order, key, base=highest_key(dim, key))
     return keyed.unionByName(filled)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.operators.keys import dense_ids, max_key
+from carestar.operators.keys import dense_ids, highest_key
 
 OPEN_END = dt.date(9999, 12, 31)
 TRACKED = ("patient_name", "age", "gender")
@@ -73,7 +73,7 @@ def apply_day(dim: DataFrame, clean_day: DataFrame, d) -> DataFrame:
            .select("patient_id", *TRACKED, d.alias("valid_from"),
                    F.lit(OPEN_END).alias("valid_to"), F.lit(True).alias("is_current")))
     keyed = dense_ids(new, [F.col("patient_id"), F.col("patient_name").asc_nulls_first()],
-                      "patient_sk", base=max_key(dim, "patient_sk"))
+                      "patient_sk", base=highest_key(dim, "patient_sk"))
     return kept.unionByName(keyed.select(*schemas.DIM_PATIENT.fieldNames()))
 
 

@@ -143,3 +143,40 @@ def test_rerun_compare_reports_no_change(spark, warehouse):
     out = rerun_and_compare(warehouse, lines, manifest, D2).collect()
     assert out and not any(r["changed"] for r in out)
     assert all(r["rows_before"] == r["rows_after"] for r in out)
+
+
+def test_continued_history_equals_day_by_day_apply(spark):
+    from carestar.operators.cleaning import silver_rows
+    from carestar.operators.history import backfill_patient_keys
+    from carestar.operators.scd2 import apply_day
+    from carestar.plans.stages import raw_rows
+    from carestar.sources.feed import extract
+
+    end = dt.date(9999, 12, 31)
+    # Made up for the test: several current rows, no current row, a missing key, an absent patient.
+    history = spark.createDataFrame([
+        (1, 1, "Ann Lee", 33, "F", dt.date(2023, 1, 1), end, True),
+        (10, 2, "Bo Kim", 49, "M", dt.date(2021, 1, 1), end, True),
+        (11, 2, "Bo Kim", 50, "M", dt.date(2022, 1, 1), end, True),
+        (12, 4, "Old Name", 70, "F", dt.date(2020, 1, 1), dt.date(2021, 1, 1), False),
+        (None, 5, "Di Poe", 60, "U", dt.date(2022, 5, 1), end, True),
+        (13, 7, "Absent", 40, "M", dt.date(2022, 5, 1), end, True),
+    ], schemas.DIM_PATIENT)
+    lines, manifest = feed(spark)
+    rows, _ = extract(lines, manifest)
+    clean = silver_rows(raw_rows(rows, dt.datetime(2024, 1, 3))).persist()
+    start = backfill_patient_keys(history).persist()
+    one_pass = batches.continue_history(start, clean)
+    step = start
+    for d in (D1, D2):
+        step = apply_day(step, clean.where(F.col("batch_date") == d), d).checkpoint()
+
+    def content(df):
+        return sorted((tuple(r) for r in df.drop("patient_sk").collect()), key=repr)
+
+    assert content(one_pass) == content(step)
+    old_keys = {r["patient_sk"]: r["patient_id"] for r in start.collect()}
+    kept = {r["patient_sk"]: r["patient_id"] for r in one_pass.collect() if r["patient_sk"] in old_keys}
+    assert kept == old_keys
+    keys = [r["patient_sk"] for r in one_pass.collect()]
+    assert len(keys) == len(set(keys))
