@@ -479,6 +479,12 @@ ASSIGN_KEYS_SQL = with_feed("""
 SELECT row_number() OVER (ORDER BY batch_date, patient_id)::BIGINT AS treatment_fact_id, patient_id, batch_date
 FROM facts""")
 
+HOSPITAL_NAME_VARIANTS_SQL = """
+WITH h AS (SELECT hospital, lower(trim(hospital, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160)))
+                  AS canonical FROM encounter_feed WHERE hospital IS NOT NULL)
+SELECT canonical, list_sort(list(DISTINCT hospital)) AS variants, count(*)::BIGINT AS lines
+FROM h GROUP BY 1 HAVING count(DISTINCT hospital) > 1"""
+
 # Queries with a stated answer, by name.
 ORACLES = {
     "extract_batch": EXTRACT_BATCH_SQL,
@@ -530,4 +536,5 @@ ORACLES = {
     "fact_asof_join": FACT_ASOF_JOIN_SQL,
     "detect_changes": DETECT_CHANGES_SQL,
     "assign_keys": ASSIGN_KEYS_SQL,
+    "hospital_name_variants": HOSPITAL_NAME_VARIANTS_SQL,
 }
