@@ -485,6 +485,68 @@ WITH h AS (SELECT hospital, lower(trim(hospital, ' ' || chr(9) || chr(10) || chr
 SELECT canonical, list_sort(list(DISTINCT hospital)) AS variants, count(*)::BIGINT AS lines
 FROM h GROUP BY 1 HAVING count(DISTINCT hospital) > 1"""
 
+def _member_keys(table: str, key: str, name: str) -> str:
+    """Legacy members with missing keys filled after the highest key, by name (NULL last)."""
+    return f"""
+SELECT {key}, {name} FROM {table} WHERE {key} IS NOT NULL
+UNION ALL
+SELECT (SELECT coalesce(max({key}), 0) FROM {table}) + row_number() OVER (ORDER BY {name} NULLS LAST), {name}
+FROM {table} WHERE {key} IS NULL"""
+
+
+BACKFILL_KEYS_SQL = f"""
+SELECT 'hospital' AS kind, hospital_sk AS member_sk, hospital_name AS member_name
+FROM ({_member_keys('legacy_hospitals', 'hospital_sk', 'hospital_name')})
+UNION ALL
+SELECT 'disease', disease_sk, disease_name FROM ({_member_keys('legacy_diseases', 'disease_sk', 'disease_name')})"""
+
+
+def _merge_sql(table: str, key: str, name: str, column: str) -> str:
+    return with_feed(f"""
+WITH keyed AS ({_member_keys(table, key, name)}),
+new AS (SELECT DISTINCT {column} AS {name} FROM clean WHERE {column} IS NOT NULL
+        AND {column} NOT IN (SELECT {name} FROM keyed WHERE {name} IS NOT NULL))
+SELECT {key}, {name} FROM keyed
+UNION ALL
+SELECT (SELECT coalesce(max({key}), 0) FROM keyed) + row_number() OVER (ORDER BY {name}), {name} FROM new""")
+
+
+DIM_HOSPITAL_MERGE_SQL = _merge_sql("legacy_hospitals", "hospital_sk", "hospital_name", "hospital")
+DIM_DISEASE_MERGE_SQL = _merge_sql("legacy_diseases", "disease_sk", "disease_name", "disease")
+
+_PATIENT_KEYS = """
+SELECT patient_sk, patient_id, patient_name, age, gender, valid_from, valid_to, is_current
+FROM patient_history WHERE patient_sk IS NOT NULL
+UNION ALL
+SELECT (SELECT coalesce(max(patient_sk), 0) FROM patient_history)
+       + row_number() OVER (ORDER BY coalesce(patient_id, 0), coalesce(valid_from, DATE '1900-01-01'), valid_to,
+                            patient_name NULLS FIRST, age NULLS FIRST, gender NULLS FIRST, is_current),
+       patient_id, patient_name, age, gender, valid_from, valid_to, is_current
+FROM patient_history WHERE patient_sk IS NULL"""
+
+BACKFILL_PATIENT_KEYS_SQL = _PATIENT_KEYS
+
+SCD2_APPLY_SQL = with_feed(f"""
+WITH dim AS ({_PATIENT_KEYS}),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY valid_from DESC,
+                                                     patient_sk DESC NULLS LAST) AS r
+                       FROM dim WHERE is_current) WHERE r = 1),
+day AS (SELECT * FROM clean WHERE batch_date = (SELECT d FROM newest)),
+chg AS (SELECT c.patient_id, c.patient_name, c.age, c.gender, h.patient_id IS NULL AS is_new,
+               h.patient_id IS NOT NULL AND (coalesce(c.patient_name, '') <> coalesce(h.patient_name, '')
+               OR coalesce(c.age, -1) <> coalesce(h.age, -1) OR coalesce(c.gender, '') <> coalesce(h.gender, ''))
+               AS changed
+        FROM day c LEFT JOIN cur h USING (patient_id))
+SELECT patient_sk, patient_id, patient_name, age, gender, valid_from,
+       CASE WHEN is_current AND patient_id IN (SELECT patient_id FROM chg WHERE changed)
+            THEN (SELECT d FROM newest) ELSE valid_to END AS valid_to,
+       is_current AND patient_id NOT IN (SELECT patient_id FROM chg WHERE changed) AS is_current
+FROM dim
+UNION ALL
+SELECT (SELECT coalesce(max(patient_sk), 0) FROM dim) + row_number() OVER (ORDER BY patient_id, patient_name NULLS FIRST),
+       patient_id, patient_name, age, gender, (SELECT d FROM newest), DATE '9999-12-31', true
+FROM chg WHERE is_new OR changed""")
+
 # Queries with a stated answer, by name.
 ORACLES = {
     "extract_batch": EXTRACT_BATCH_SQL,
@@ -537,4 +599,9 @@ ORACLES = {
     "detect_changes": DETECT_CHANGES_SQL,
     "assign_keys": ASSIGN_KEYS_SQL,
     "hospital_name_variants": HOSPITAL_NAME_VARIANTS_SQL,
+    "backfill_keys": BACKFILL_KEYS_SQL,
+    "backfill_patient_keys": BACKFILL_PATIENT_KEYS_SQL,
+    "dim_hospital_merge": DIM_HOSPITAL_MERGE_SQL,
+    "dim_disease_merge": DIM_DISEASE_MERGE_SQL,
+    "scd2_apply": SCD2_APPLY_SQL,
 }
