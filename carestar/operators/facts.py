@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.operators.dimensions import member_lookup
 from carestar.operators.keys import dense_ids, highest_key
-from carestar.operators.scd2 import open_versions, versions_from_clean, with_version_start
+from carestar.operators.scd2 import open_versions, versions_from_clean, versions_of, with_version_start
 from carestar.operators.sizing import broadcast_if_small
 
 # Dimensions whose size does not grow with the data; broadcast when proven below this bound.
@@ -40,7 +40,8 @@ def _attach_members(rows: DataFrame, hospitals: DataFrame, diseases: DataFrame,
 def facts_for_day(clean_day: DataFrame, patients: DataFrame, hospitals: DataFrame,
                   diseases: DataFrame, dates: DataFrame) -> DataFrame:
     """One batch day's facts keyed by the patient's current version and the member keys."""
-    cur = open_versions(patients).select("patient_id", "patient_sk", F.col("valid_from").alias("version_from"))
+    cur = open_versions(versions_of(patients, clean_day)).select(
+        "patient_id", "patient_sk", F.col("valid_from").alias("version_from"))
     rows = factable(clean_day).join(cur, "patient_id")
     return _attach_members(rows, hospitals, diseases, dates).select(*schemas.FACT_VIEW.fieldNames())
 

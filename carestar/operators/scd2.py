@@ -39,9 +39,15 @@ def open_versions(dim: DataFrame) -> DataFrame:
             .withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r"))
 
 
+def versions_of(dim: DataFrame, rows: DataFrame) -> DataFrame:
+    """Versions of the patients present in ``rows`` only (a semi-join), so later windows touch
+    the day's patients rather than the whole dimension."""
+    return dim.join(rows.select("patient_id").distinct(), "patient_id", "left_semi")
+
+
 def detect_changes(dim: DataFrame, clean_day: DataFrame) -> DataFrame:
     """Per patient of one day's clean rows: new, or which tracked attributes changed."""
-    cur = open_versions(dim).select("patient_id", *[F.col(c).alias("cur_" + c) for c in TRACKED],
+    cur = open_versions(versions_of(dim, clean_day)).select("patient_id", *[F.col(c).alias("cur_" + c) for c in TRACKED],
                                     F.lit(True).alias("_has_current"))
     j = clean_day.select("patient_id", *TRACKED).join(cur, "patient_id", "left")
     is_new = F.col("_has_current").isNull()
