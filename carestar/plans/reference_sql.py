@@ -526,8 +526,8 @@ FROM patient_history WHERE patient_sk IS NULL"""
 
 BACKFILL_PATIENT_KEYS_SQL = _PATIENT_KEYS
 
-SCD2_APPLY_SQL = with_feed(f"""
-WITH dim AS ({_PATIENT_KEYS}),
+_SCD2_CTES = f"""
+dim AS ({_PATIENT_KEYS}),
 cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY valid_from DESC,
                                                      patient_sk DESC NULLS LAST) AS r
                        FROM dim WHERE is_current) WHERE r = 1),
@@ -536,7 +536,9 @@ chg AS (SELECT c.patient_id, c.patient_name, c.age, c.gender, h.patient_id IS NU
                h.patient_id IS NOT NULL AND (coalesce(c.patient_name, '') <> coalesce(h.patient_name, '')
                OR coalesce(c.age, -1) <> coalesce(h.age, -1) OR coalesce(c.gender, '') <> coalesce(h.gender, ''))
                AS changed
-        FROM day c LEFT JOIN cur h USING (patient_id))
+        FROM day c LEFT JOIN cur h USING (patient_id))"""
+
+_SCD2_SELECT = """
 SELECT patient_sk, patient_id, patient_name, age, gender, valid_from,
        CASE WHEN is_current AND patient_id IN (SELECT patient_id FROM chg WHERE changed)
             THEN (SELECT d FROM newest) ELSE valid_to END AS valid_to,
@@ -545,7 +547,42 @@ FROM dim
 UNION ALL
 SELECT (SELECT coalesce(max(patient_sk), 0) FROM dim) + row_number() OVER (ORDER BY patient_id, patient_name NULLS FIRST),
        patient_id, patient_name, age, gender, (SELECT d FROM newest), DATE '9999-12-31', true
-FROM chg WHERE is_new OR changed""")
+FROM chg WHERE is_new OR changed"""
+
+SCD2_APPLY_SQL = with_feed(f"WITH {_SCD2_CTES}\n{_SCD2_SELECT}")
+
+
+def _members_cte(alias: str, table: str, key: str, name: str, column: str) -> str:
+    return f"""
+{alias}_keyed AS ({_member_keys(table, key, name)}),
+{alias} AS (
+  SELECT {key}, {name} FROM {alias}_keyed
+  UNION ALL
+  SELECT (SELECT coalesce(max({key}), 0) FROM {alias}_keyed) + row_number() OVER (ORDER BY {column}), {column}
+  FROM (SELECT DISTINCT {column} FROM clean WHERE {column} IS NOT NULL
+        AND {column} NOT IN (SELECT {name} FROM {alias}_keyed WHERE {name} IS NOT NULL)))"""
+
+
+FACT_STAR_JOIN_SQL = with_feed(f"""
+WITH {_SCD2_CTES},
+dim2 AS ({_SCD2_SELECT}),
+cur2 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY valid_from DESC,
+                                                      patient_sk DESC NULLS LAST) AS r
+                        FROM dim2 WHERE is_current) WHERE r = 1),
+{_members_cte('hosp', 'legacy_hospitals', 'hospital_sk', 'hospital_name', 'hospital')},
+{_members_cte('dis', 'legacy_diseases', 'disease_sk', 'disease_name', 'disease')},
+hk AS (SELECT hospital_name, min(hospital_sk) AS hospital_sk FROM hosp WHERE hospital_name IS NOT NULL GROUP BY 1),
+dk AS (SELECT disease_name, min(disease_sk) AS disease_sk FROM dis WHERE disease_name IS NOT NULL GROUP BY 1),
+cal AS (SELECT row_number() OVER (ORDER BY date_value)::BIGINT AS date_sk, date_value
+        FROM (SELECT admission_date AS date_value FROM clean UNION SELECT discharge_date FROM clean))
+SELECT p.patient_sk, hk.hospital_sk, dk.disease_sk, a.date_sk AS admission_date_sk, b.date_sk AS discharge_date_sk,
+       c.patient_id, c.treatment_cost, c.stay_days, c.batch_date
+FROM day c
+JOIN cur2 p ON p.patient_id = c.patient_id
+JOIN hk ON hk.hospital_name = c.hospital
+JOIN dk ON dk.disease_name = c.disease
+JOIN cal a ON a.date_value = c.admission_date
+JOIN cal b ON b.date_value = c.discharge_date""")
 
 # Queries with a stated answer, by name.
 ORACLES = {
@@ -604,4 +641,5 @@ ORACLES = {
     "dim_hospital_merge": DIM_HOSPITAL_MERGE_SQL,
     "dim_disease_merge": DIM_DISEASE_MERGE_SQL,
     "scd2_apply": SCD2_APPLY_SQL,
+    "fact_star_join": FACT_STAR_JOIN_SQL,
 }
