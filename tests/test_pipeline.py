@@ -180,3 +180,15 @@ def test_continued_history_equals_day_by_day_apply(spark):
     assert kept == old_keys
     keys = [r["patient_sk"] for r in one_pass.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_rebuild_keeps_summary_rows_of_fully_quarantined_days(spark, warehouse):
+    lines, manifest = feed(spark)
+    # Made up for the test: the second day's only file lacks both stay-date columns.
+    bad = manifest.withColumn("header", F.when(F.col("batch_date") == D2, F.lit("patient_id,patient_name"))
+                              .otherwise(F.col("header")))
+    batches.run_batches(warehouse, lines, bad)
+    before = sorted(r["report_date"] for r in stages.read(warehouse, stages.SUMMARY).collect())
+    batches.gold_rebuild(warehouse)
+    after = sorted(r["report_date"] for r in stages.read(warehouse, stages.SUMMARY).collect())
+    assert before == after == [D1, D2]
