@@ -75,10 +75,12 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
     The winner of each group is found with the skew-safe ``dedup_latest``; rows are then matched
     to winners on the full ranking key (group keys plus arrival time and line number), which
-    spreads a hot group over many tasks. Of several exact copies of a winner one is kept.
+    spreads a hot group over many tasks. Of several exact copies of a winner one is kept. A
+    ``raw_line`` column, when present, is carried along for the quarantine table.
     """
+    carried = [c for c in ("raw_line",) if c in raw.columns]
     typed = type_raw(raw).select(
-        "source_seq", "source_file", "batch_date", "received_at", *REQUIRED,
+        "source_seq", "source_file", "batch_date", "received_at", *REQUIRED, *carried,
         F.coalesce(F.col("patient_id"), F.lit(0)).alias("_pid"),
         F.col("patient_id").isNull().alias("_pid_null"),
     )
@@ -96,5 +98,5 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return (
         marked.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
-        .select("source_seq", "source_file", "batch_date", "reason")
+        .select("source_seq", "source_file", "batch_date", "reason", *carried)
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.functions import normalize_gender, null_token, parse_date, record_hash, stay_days, trim_spaces, whole_number
 from carestar.operators import approx, episodes, history, quality, reports
-from carestar.operators.cleaning import dedup_latest, rejected_rows, silver_rows, type_raw
+from carestar.operators.cleaning import dedup_latest, rejected_rows, silver_rows, with_record_hash
 from carestar.operators.dimensions import merge_dates, merge_members, role_dates
 from carestar.operators.facts import (
     daily_summary as summarize,
@@ -184,12 +184,19 @@ def null_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.null_tokens_report(read_lines(spark, source_dir))
 
 
-def quarantine_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every landed line that does not become the kept clean row, with the reason."""
+def quarantine_rejects(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every landed line that does not become the kept clean row, with the reason.
+
+    The quarantine table (partitioned by batch day) keeps the raw line next to the reason; the
+    returned rows are read back from it.
+    """
     lines, manifest = read_lines(spark, source_dir), read_manifest(spark, source_dir)
-    rows, rejected = extract(lines, manifest)
-    raw = stages.raw_rows(rows, stages.now_ntz())
-    return rejected.unionByName(rejected_rows(raw))
+    rows, rejected = extract(lines, manifest, keep_line=True)
+    raw = with_record_hash(rows).withColumn("ingested_at", F.lit(stages.now_ntz()).cast("timestamp_ntz"))
+    quarantine = rejected.unionByName(rejected_rows(raw))
+    wh = warehouse_for(spark, source_dir, root)
+    wh.write_partitioned(quarantine, "quarantine")
+    return spark.read.parquet(wh.path("quarantine")).select("source_seq", "source_file", "batch_date", "reason")
 
 
 # ---------------------------------------------------------------- feed checks

@@ -70,12 +70,16 @@ def raw_rows(rows: DataFrame, now) -> DataFrame:
 def bronze_stage(wh: Warehouse, lines: DataFrame, manifest: DataFrame, d, now=None) -> int:
     """Land day ``d``: replace its raw partition and its header quarantine; return rows landed.
 
-    Empty input returns before anything is replaced, so an earlier load of the day survives.
+    Input without loadable rows never replaces the raw partition, so an earlier load of the day
+    survives; input without any line changes nothing at all.
     """
     now = now or now_ntz()
     rows, rejected = extract(lines, manifest, d)
+    no_rows = rows.isEmpty()
+    if no_rows and rejected.isEmpty():
+        return 0
     wh.replace_day(rejected, RAW_REJECTS, d)
-    if rows.isEmpty():
+    if no_rows:
         return 0
     raw, obs = _counted(raw_rows(rows, now))
     wh.replace_day(raw, RAW, d)

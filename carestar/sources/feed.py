@@ -100,34 +100,41 @@ def evolve_schema(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return flagged.select("source_seq", "source_file", *project_to_source_schema(flagged))
 
 
-def extract(lines: DataFrame, manifest: DataFrame, d=None) -> tuple[DataFrame, DataFrame]:
+def extract(lines: DataFrame, manifest: DataFrame, d=None, keep_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """Typed raw rows of loadable files and the quarantined lines of the rest.
 
     Returns ``(rows, rejected)``. ``rows`` keeps the raw text of the nine columns except that
     null tokens become NULL, a column the header lacks is NULL, and the stay dates are parsed.
-    ``rejected`` lists lines of files whose header lacks a stay-date column.
+    ``rejected`` lists lines of files whose header lacks a stay-date column. With ``keep_line``
+    both carry ``raw_line``, the nine texts exactly as landed, for quarantine tables.
     """
     lines = on_day(lines, d)
     manifest = on_day(manifest, d)
     flagged = with_header_flags(lines, manifest)
+    extra = [raw_line().alias("raw_line")] if keep_line else []
     projected = [null_token(F.when(F.col(f"has_{c}"), F.col(c))).alias(c)
                  for c in schemas.SOURCE_COLUMNS]
     rows = (
         flagged.where(F.col("loadable"))
-        .select("source_seq", "source_file", "batch_date", "received_at", *projected)
+        .select("source_seq", "source_file", "batch_date", "received_at", *projected, *extra)
         .withColumns({
             "admission_date": parse_date("admission_date"),
             "discharge_date": parse_date("discharge_date"),
         })
-        .select(*schemas.EXTRACTED.fieldNames())
+        .select(*schemas.EXTRACTED.fieldNames(), *[e for e in (["raw_line"] if keep_line else [])])
     )
     rejected = (
         flagged.where(~F.col("loadable"))
-        .select("source_seq", "source_file", "batch_date", F.lit("bad_header").alias("reason"))
+        .select("source_seq", "source_file", "batch_date", F.lit("bad_header").alias("reason"), *extra)
     )
     return rows, rejected
 
 
+def raw_line() -> Column:
+    """The nine source texts of a line exactly as landed."""
+    return F.struct(*[F.col(c) for c in schemas.SOURCE_COLUMNS])
+
+
 def lines_per_file(lines: DataFrame) -> DataFrame:
     """Lines landed per file, exact repeats included."""
     return lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
