@@ -76,11 +76,20 @@ def facts_of(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- landing and cleaning
 
 
-def extract_batch(spark: SparkSession, source_dir: str, d=None) -> DataFrame:
-    """Typed raw rows of one batch day's loadable files (default: the newest day)."""
+def extract_batch(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
+    """Typed raw rows of one batch day's loadable files (default: the newest day).
+
+    Lines read per file and the quarantined lines of unloadable files are written alongside.
+    """
+    from carestar.sources.feed import lines_per_file
+
     d = _day_or_newest(spark, source_dir, d)
-    rows, _ = extract(read_lines(spark, source_dir), read_manifest(spark, source_dir), d)
-    return rows
+    lines = on_day(read_lines(spark, source_dir), d)
+    rows, rejected = extract(lines, read_manifest(spark, source_dir), d, keep_line=True)
+    wh = warehouse_for(spark, source_dir, root)
+    lines_per_file(lines).write.mode("overwrite").parquet(wh.path(f"extract/{d.isoformat()}/lines_per_file"))
+    rejected.write.mode("overwrite").parquet(wh.path(f"extract/{d.isoformat()}/quarantine"))
+    return rows.drop("raw_line")
 
 
 def bronze_load(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
@@ -311,39 +320,53 @@ def detect_changes(spark: SparkSession, source_dir: str, d=None) -> DataFrame:
     return changes(hist, clean_of(spark, source_dir, d))
 
 
-def scd2_apply(spark: SparkSession, source_dir: str, d=None) -> DataFrame:
+def scd2_apply(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
+    """The legacy patient dimension after day ``d``, written as a new version of the table."""
     d = _day_or_newest(spark, source_dir, d)
     hist = history.backfill_patient_keys(read_table(spark, source_dir, "patient_history"))
-    return apply_day(hist, clean_of(spark, source_dir, d), d)
+    wh = warehouse_for(spark, source_dir, root)
+    path = wh.path(f"dim_patient/as_of={d.isoformat()}")
+    apply_day(hist, clean_of(spark, source_dir, d), d).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.DIM_PATIENT).parquet(path)
 
 
-def scd2_continue_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def scd2_continue_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The legacy patient dimension carried through every batch day, written to the warehouse."""
     hist = history.backfill_patient_keys(read_table(spark, source_dir, "patient_history"))
-    return batches.continue_history(hist, clean_of(spark, source_dir))
+    wh = warehouse_for(spark, source_dir, root)
+    wh.replace_table(batches.continue_history(hist, clean_of(spark, source_dir)), stages.DIM_PATIENT)
+    return stages.read(wh, stages.DIM_PATIENT)
 
 
-def fact_star_join(spark: SparkSession, source_dir: str, d=None) -> DataFrame:
-    """One day's facts against the legacy dimensions after merging the clean data."""
+def fact_star_join(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
+    """One day's facts against the legacy dimensions after merging the clean data; the day's
+    fact partition is replaced and read back."""
     from carestar.operators.facts import facts_for_day
 
     d = _day_or_newest(spark, source_dir, d)
+    wh = warehouse_for(spark, source_dir, root)
     clean_day = clean_of(spark, source_dir, d)
-    patients = scd2_apply(spark, source_dir, d)
-    hospitals = dim_hospital_merge(spark, source_dir)
-    diseases = dim_disease_merge(spark, source_dir)
-    dates = dim_date_merge(spark, source_dir)
-    view = facts_for_day(clean_day, patients, hospitals, diseases, dates)
-    return view.select("patient_sk", "hospital_sk", "disease_sk", "admission_date_sk", "discharge_date_sk",
-                       "patient_id", "treatment_cost", "stay_days", "batch_date")
+    hist = history.backfill_patient_keys(read_table(spark, source_dir, "patient_history"))
+    patients = apply_day(hist, clean_day, d)
+    view = facts_for_day(clean_day, patients, dim_hospital_merge(spark, source_dir),
+                         dim_disease_merge(spark, source_dir), dim_date_merge(spark, source_dir))
+    cols = ["patient_sk", "hospital_sk", "disease_sk", "admission_date_sk", "discharge_date_sk",
+            "patient_id", "treatment_cost", "stay_days", "batch_date"]
+    wh.replace_day(view.select(*cols), "fact_star", d)
+    stored = spark.read.parquet(wh.path("fact_star")).where(F.col("batch_date") == F.lit(d))
+    return stored.select(*cols)
 
 
 def fact_asof_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.version_as_of(clean_of(spark, source_dir), read_table(spark, source_dir, "patient_history"))
 
 
-def summary_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stored summaries merged with freshly computed ones; the summary table is rewritten."""
     target = read_table(spark, source_dir, "summary_history")
-    return upsert(target, daily_summary(spark, source_dir), stages.now_ntz())
+    wh = warehouse_for(spark, source_dir, root)
+    wh.replace_table(upsert(target, daily_summary(spark, source_dir), stages.now_ntz()), stages.SUMMARY)
+    return stages.read(wh, stages.SUMMARY)
 
 
 def summary_diff(spark: SparkSession, source_dir: str) -> DataFrame:
