@@ -192,3 +192,18 @@ def test_rebuild_keeps_summary_rows_of_fully_quarantined_days(spark, warehouse):
     batches.gold_rebuild(warehouse)
     after = sorted(r["report_date"] for r in stages.read(warehouse, stages.SUMMARY).collect())
     assert before == after == [D1, D2]
+
+
+def test_resume_runs_pending_days_from_their_restart_task(spark, warehouse):
+    from carestar.plans.resume import resume
+
+    lines, manifest = feed(spark)
+    stages.bronze_stage(warehouse, lines, manifest, D1)
+    pending = spark.createDataFrame([(D1, "transform_silver"), (D2, "extract_data")],
+                                    "run_date date, restart_task string")
+    ran = resume(warehouse, lines, manifest, pending).orderBy("run_date").collect()
+    assert [(r["run_date"], r["gold"]) for r in ran] == [(D1, "gold"), (D2, "gold")]
+    assert ran[0]["bronze_rows"] is None and ran[1]["bronze_rows"] == 3
+    other = Warehouse(spark, tempfile.mkdtemp(prefix="carestar-test-"))
+    batches.run_batches(other, lines, manifest)
+    assert _natural(batches.stored_view(warehouse)) == _natural(batches.stored_view(other))
