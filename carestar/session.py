@@ -20,11 +20,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return sc.getCheckpointDir()
 
 
-def local_session(app: str = "carestar", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "carestar", cores: int = 8, shuffle_partitions: int = 8,
+                  memory: str = "8g") -> SparkSession:
     """A local session for development and tests, with adaptive execution on and the UI off."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
