@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar import schemas
@@ -56,11 +56,6 @@ def now_ntz() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def raw_rows(rows: DataFrame, now) -> DataFrame:
     """Extracted rows with their lineage hash and the load's clock time."""
     return with_record_hash(rows).withColumn("ingested_at", F.lit(now).cast("timestamp_ntz")).select(
@@ -81,18 +76,16 @@ def bronze_stage(wh: Warehouse, lines: DataFrame, manifest: DataFrame, d, now=No
     wh.replace_day(rejected, RAW_REJECTS, d)
     if no_rows:
         return 0
-    raw, obs = _counted(raw_rows(rows, now))
-    wh.replace_day(raw, RAW, d)
-    return obs.get["rows"]
+    wh.replace_day(raw_rows(rows, now), RAW, d)
+    return wh.rows_on_day(RAW, d)
 
 
 def silver_stage(wh: Warehouse, d) -> int:
     """Clean day ``d`` from its raw partition; an empty result clears the day. Returns rows written."""
     raw = on_day(read(wh, RAW), as_date(d))
-    clean, obs = _counted(silver_rows(raw))
-    wh.replace_day(clean, CLEAN, d)
+    wh.replace_day(silver_rows(raw), CLEAN, d)
     wh.replace_day(rejected_rows(raw), CLEAN_REJECTS, d)
-    return obs.get["rows"]
+    return wh.rows_on_day(CLEAN, d)
 
 
 def newest_loaded_day(wh: Warehouse):

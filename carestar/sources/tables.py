@@ -67,6 +67,11 @@ class Warehouse:
         """Rewrite a whole day-partitioned table."""
         rebalanced(df).write.mode("overwrite").partitionBy(PARTITION).parquet(self.path(name))
 
+    def rows_on_day(self, name: str, d) -> int:
+        """Rows stored for one day, answered from the partition's Parquet footers."""
+        day = d if isinstance(d, str) else d.isoformat()
+        return self.spark.read.parquet(f"{self.path(name)}/{PARTITION}={day}").count()
+
     def rows_per_day(self, name: str) -> DataFrame:
         """Rows per stored day, answered from Parquet footers (no data pages are read)."""
         return self.spark.read.parquet(self.path(name)).groupBy(PARTITION).count()
