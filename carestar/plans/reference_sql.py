@@ -204,10 +204,6 @@ SELECT source_file, coalesce(f.batch_date, l.day) AS batch_date, f.declared_rows
             WHEN f.declared_rows = coalesce(l.landed_rows, 0) THEN 'ok' ELSE 'mismatch' END AS status
 FROM feed_files f FULL JOIN landed l USING (source_file)"""
 
-EXACT_REPEATS_SQL = """
-SELECT source_seq, source_file, batch_date, count(*)::BIGINT AS copies FROM encounter_feed
-GROUP BY ALL HAVING count(*) >= 2"""
-
 EXACT_REPEATS_SQL = """
 SELECT source_seq, source_file, batch_date, copies FROM (
   SELECT source_seq, source_file, batch_date, received_at, patient_id, patient_name, age, gender, hospital, disease,
