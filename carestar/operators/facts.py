@@ -138,10 +138,14 @@ def summary_alert(summary: DataFrame, d) -> DataFrame:
 
 def view_of_stored(facts: DataFrame, hospitals: DataFrame, diseases: DataFrame,
                    dates: DataFrame) -> DataFrame:
-    """Stored fact rows with member names and dates put back next to their keys."""
-    h = broadcast_if_small(hospitals.select("hospital_sk", "hospital_name"), SMALL_DIMENSION_ROWS)
-    s = broadcast_if_small(diseases.select("disease_sk", "disease_name"), SMALL_DIMENSION_ROWS)
-    cal = broadcast_if_small(dates.select("date_sk", "date_value"), SMALL_DIMENSION_ROWS)
+    """Stored fact rows with member names and dates put back next to their keys.
+
+    The dimensions are stored files, so Spark sizes them from their files and broadcasts them
+    under its own threshold without a counting job.
+    """
+    h = hospitals.select("hospital_sk", "hospital_name")
+    s = diseases.select("disease_sk", "disease_name")
+    cal = dates.select("date_sk", "date_value")
     adm = cal.select(F.col("date_sk").alias("admission_date_sk"), F.col("date_value").alias("admission_date"))
     dis = cal.select(F.col("date_sk").alias("discharge_date_sk"), F.col("date_value").alias("discharge_date"))
     return (facts.join(h, "hospital_sk").join(s, "disease_sk")
