@@ -115,3 +115,28 @@ def test_gold_rebuild_equals_run_batches(spark, source):
     a = jobs.gold_rebuild(spark, source).select(*cols)
     b = jobs.facts_of(spark, source).select(*cols)
     assert_same_rows(a.collect(), b.collect(), "gold_rebuild")
+
+
+def test_record_linkage_links_to_known_patients_with_the_same_name(spark):
+    small = data_dir("sf0.001")
+    links = jobs.patient_record_linkage(spark, small).collect()
+    assert links
+    assert len({(r["source_seq"], r["source_file"], r["batch_date"]) for r in links}) == len(links)
+    clean = jobs.clean_of(spark, small)
+    known = {(r[0], r[1]) for r in clean.select(
+        "patient_id", F.lower(F.regexp_replace("patient_name", r"^\s+|\s+$", ""))).collect()}
+    lines = {(r["source_seq"], r["source_file"]): r["patient_name"] for r in
+             spark.read.parquet(f"{small}/encounter_feed.parquet").collect()}
+    for r in links:
+        assert r["linked_patient_id"] != 999999 and r["candidates"] >= 1
+        name = lines[(r["source_seq"], r["source_file"])].strip().lower()
+        assert (r["linked_patient_id"], name) in known
+
+
+def test_readmission_risk_scores_every_discharge(spark):
+    small = data_dir("sf0.001")
+    scored = jobs.readmission_risk(spark, small)
+    rows = scored.collect()
+    expected = jobs.clean_of(spark, small).where("patient_id <> 999999").count()
+    assert len(rows) == expected
+    assert all(0.0 <= r["risk"] <= 1.0 for r in rows)
