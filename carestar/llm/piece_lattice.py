@@ -26,18 +26,21 @@ from sentencepiece import SentencePieceProcessor
 from carestar.llm.common import with_columns_first_dropped
 
 VOCABULARY = 100_000
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 #: One piece more outweighs any sum of scores within a word.
 _PIECE = 1 << 40
-#: Pieces never reach over these borders: a word brings the spaces before it; a line break stands alone.
-_WORD = re.compile(r" *[^ \n]+|\n| +")
+#: Pieces never reach over these borders: a word brings the spaces before it, a line break stands alone,
+#: and punctuation after a letter begins anew.
+_LETTER, _MARK = "A-Za-z\u00c0-\u024f", ",.!?;:"
+_WORD = re.compile(rf" *(?:[{_LETTER}]++(?=[{_MARK}])|[^ \n]+)|\n| +")
+_OVER_BORDER = re.compile(rf"[^ ] |\n|[{_LETTER}][{_MARK}]")
 
 
 @dataclass(frozen=True)
 class PieceTable:
     """Pieces as text (a space for the model's space mark) with id and cost, and the ids of bytes."""
 
-    pieces: dict[str, tuple[int, int]]
+    pieces: dict[str, tuple[list[int], int]]
     byte_ids: tuple[int, ...]
 
     @cached_property
@@ -46,22 +49,44 @@ class PieceTable:
 
     @cached_property
     def by_id(self) -> dict[int, bytes]:
-        return {i: p.encode() for p, (i, _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        return {i: p.encode() for p, ((i,), _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+
+    @cached_property
+    def beginnings(self) -> set[str]:
+        return {p[:n] for p in self.pieces for n in range(1, len(p))}
 
     def fold(self, word: str) -> list[int]:
         """The best segmentation of one word."""
-        best: list[tuple[int, list[int]]] = [(0, [])]
-        for end in range(1, len(word) + 1):
-            found = []
-            for start in range(max(0, end - self.longest), end):
-                if piece := self.pieces.get(word[start:end]):
-                    found.append((best[start][0] + piece[1], start, piece[0]))
-            if word[end - 1] not in self.pieces:
-                raw = [self.byte_ids[b] for b in word[end - 1].encode("utf-8", "replace")]
-                found.append((best[end - 1][0] + _PIECE * len(raw), end - 1, raw))
-            low = min(f[0] for f in found)
-            best.append((low, min(best[s][1] + (i if isinstance(i, list) else [i]) for c, s, i in found if c == low)))
-        return best[-1][1]
+        pieces, beginnings, size = self.pieces, self.beginnings, len(word)
+        cost: list[int | None] = [0] + [None] * size
+        back: list[tuple[int, list[int]]] = [(0, [])] * (size + 1)
+
+        def ids(end: int) -> list[int]:
+            out = []
+            while end:
+                end, own = back[end]
+                out.append(own)
+            return [i for own in reversed(out) for i in own]
+
+        for start in range(size):
+            so_far = cost[start]
+            if word[start] not in pieces:
+                raw = [self.byte_ids[b] for b in word[start].encode("utf-8", "replace")]
+                edges = [(start + 1, so_far + _PIECE * len(raw), raw)]
+            else:
+                edges = []
+            for end in range(start + 1, size + 1):
+                part = word[start:end]
+                if piece := pieces.get(part):
+                    edges.append((end, so_far + piece[1], piece[0]))
+                if part not in beginnings:
+                    break
+            for end, total, own in edges:
+                if cost[end] is None or total < cost[end]:
+                    cost[end], back[end] = total, (start, own)
+                elif total == cost[end] and ids(start) + own < ids(end):
+                    back[end] = (start, own)
+        return ids(size)
 
 
 def read_pieces(model_file: str) -> PieceTable:
@@ -73,9 +98,9 @@ def read_pieces(model_file: str) -> PieceTable:
             raw[int(model.id_to_piece(i)[3:-1], 16)] = i
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             text = model.id_to_piece(i).replace("\u2581", " ")
-            if "\n" in text or " " in text.lstrip(" "):
+            if _OVER_BORDER.search(text):
                 raise ValueError(f"piece {i} reaches over a word's border")
-            pieces[text] = (i, _PIECE + round(-1000 * model.get_score(i)))
+            pieces[text] = ([i], _PIECE + round(-1000 * model.get_score(i)))
     if len(raw) != 256:
         raise ValueError("the model has no piece for every byte")
     return PieceTable(pieces, tuple(raw[b] for b in range(256)))
@@ -103,7 +128,7 @@ def frequent_words(docs: DataFrame, limit: int = VOCABULARY) -> DataFrame:
 def segment_words(words: DataFrame, table: PieceTable) -> DataFrame:
     """``word`` and ``ids``, the best segmentation of each distinct non-empty word."""
     spark = words.sparkSession
-    rows = [(p, c, [i]) for p, (i, c) in table.pieces.items()]
+    rows = [(p, c, i) for p, (i, c) in table.pieces.items()]
     pieces = F.broadcast(spark.createDataFrame(rows, "piece string, cost long, ids array<int>"))
     distinct = words.where(F.length("word") > 0).select("word").distinct()
     ends = distinct.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
@@ -174,7 +199,10 @@ def decoded(docs: DataFrame, table: PieceTable, piece_ids: Column | str = "piece
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        get = lambda i, by_id=shared.value: by_id.get(i, b"")
-        return pa.array([None if a.as_py() is None else b"".join(map(get, a.as_py()))[1:].decode("utf-8", "replace") for a in arrays], pa.string())
+        by_id, out = shared.value, []
+        for ids in arrays:
+            own = ids.values
+            out.append(None if own is None else b"".join([by_id.get(i, b"") for i in own.to_numpy(zero_copy_only=False).tolist()])[1:].decode("utf-8", "replace"))
+        return pa.array(out, pa.string())
 
     return decode(piece_ids)

@@ -23,7 +23,7 @@ END_ID = 2
 SECTION = 1 << 20
 BLOCK = 512
 #: Words whose ids a worker remembers; at about 250 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 1_100_000
 _PARTS = ["doc_ids", "lengths", "symbols", "counts", "states", "places", "checksums", "words"]
 SCHEMA = "part int, section int, n_tokens long, " + ", ".join(f"{p} binary" for p in _PARTS)
 
