@@ -116,14 +116,19 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _links_seen_from_pivots(near: DataFrame, percent: int) -> DataFrame:
     """Links between texts of one region of which at least one is not linked to the pivot."""
+    # n and d: a text's size and its differences from the pivot. Two partners differ by at most (n + n2) * gap,
+    # with n2 <= n / share; so do their d, and a text without a neighbour that near has no partner.
+    gap, share = (100 - percent) / (100 + percent), percent / 100
+    reach = F.col("n") * (1 + 1 / share) * gap
+    by_distance = Window.partitionBy("pivot").orderBy("d", "id")
+    alone = ~(F.coalesce(F.col("d") - F.lag("d").over(by_distance) <= reach + 1e-9, F.lit(False))
+              | F.coalesce(F.lead("d").over(by_distance) - F.col("d") <= reach + 1e-9, F.lit(False)))
     open_regions = near.where("not linked").select("pivot").distinct()
-    rows = near.join(open_regions, "pivot").select("pivot", "id", "n", "linked", F.size("differ").alias("d"), F.explode("differ").alias("e"))
+    rows = (near.join(open_regions, "pivot").withColumn("d", F.size("differ")).withColumn("alone", alone).where("not alone")
+            .select("pivot", "id", "n", "linked", "d", F.explode("differ").alias("e")))
     uses = rows.groupBy("pivot", "e").agg(F.count(F.lit(1)).alias("uses"))
     place = F.row_number().over(Window.partitionBy("pivot", "id").orderBy("uses", "e"))
     ranked = rows.join(uses.where("uses > 1"), ["pivot", "e"], "left").withColumn("uses", F.coalesce("uses", F.lit(1))).withColumn("place", place)
-    # d and n: differences from the pivot, and size. Partners differ by at most (n + n2) * gap, n2 <= n / share.
-    gap, share = (100 - percent) / (100 + percent), percent / 100
-    reach = F.col("n") * (1 + 1 / share) * gap
     fewer = F.greatest(F.floor(F.col("d") * (1 - gap) / 2 - 1e-9) + 1, F.ceil(F.col("d") - reach / 2 - 1e-9))
     more = F.greatest(F.lit(1), F.ceil(F.col("d") - reach - 1e-9))
     useful = ranked.where("uses > 1")
