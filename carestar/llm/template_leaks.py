@@ -5,7 +5,8 @@ placeholders in benchmark items and documents alike. Windows of WINDOW template
 hash-joined: benchmark windows at every word, document windows at every STRIDE-th, so each shared run
 of WINDOW + STRIDE - 1 = 13 template words is met, at a sixth of the rows. Matches of one document and
 item at one offset form a candidate, whose slots must be consistent: what stood in the item for one
-value stands in the document for one value.
+value stands in the document for one value. Slots are compared in the windows that match, so those in
+the outermost words of a passage may stay unseen.
 
 Items of fewer than 13 words may go unnoticed: they cannot be told from chance. Null and empty texts
 match nothing.

@@ -101,7 +101,7 @@ def decode_section(parts: dict[str, bytes], n_tokens: int, first: int = 0, last:
     below, total = np.cumsum(counts) - counts, int(counts.sum())
     low = np.uint64(_bounds(total)[1])
     at_slot = np.repeat(np.arange(len(symbols)), counts.astype(np.int64))
-    words, ends = np.frombuffer(parts["words"], "<u4"), np.frombuffer(parts["places"], "<u4").astype(np.int64)
+    words, ends = np.append(np.frombuffer(parts["words"], "<u4"), np.uint32(0)), np.frombuffer(parts["places"], "<u4").astype(np.int64)
     chosen = slice(first, last)
     state, place = np.frombuffer(parts["states"], "<u8")[chosen].copy(), np.append(0, ends[:-1])[chosen]
     grid = np.empty((BLOCK, len(state)), np.int64)
@@ -110,7 +110,7 @@ def decode_section(parts: dict[str, bytes], n_tokens: int, first: int = 0, last:
         step[:] = at_slot[slot.astype(np.int64)]
         state = counts[step] * high + slot - below[step]
         short = np.flatnonzero(state < low)
-        state[short] = (state[short] << np.uint64(32)) | words[place[short]]
+        state[short] = (state[short] << np.uint64(32)) | words[np.minimum(place[short], len(words) - 1)]  # damaged blocks may run on
         place[short] += 1
     blocks = np.ascontiguousarray(symbols[grid.T])
     if [zlib.crc32(b) for b in blocks] != np.frombuffer(parts["checksums"], "<u4")[chosen].tolist():
