@@ -59,11 +59,16 @@ def exact_repeats(lines: DataFrame) -> DataFrame:
     return counted.where(F.col("copies") >= 2).select("source_seq", "source_file", "batch_date", "copies")
 
 
+def seconds_between(start, end):
+    """Seconds from one zone-less timestamp to another, whatever the session's time zone does in between."""
+    part = lambda unit: F.extract(F.lit(unit), end - start).cast("double")
+    return part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+
+
 def late_files(manifest: DataFrame, lines: DataFrame, cutoff_hours: int = 30) -> DataFrame:
     """Files received more than ``cutoff_hours`` after the midnight starting their batch day."""
     start = F.col("batch_date").cast("timestamp_ntz")
-    over = F.col("received_at").cast("timestamp").cast("double") - start.cast("timestamp").cast("double") \
-        - F.lit(cutoff_hours * 3600.0)
+    over = seconds_between(start, F.col("received_at")) - F.lit(cutoff_hours * 3600.0)
     late = manifest.withColumn("_over", over).where(F.col("_over") > 0)
     counts = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
     return late.join(counts, "source_file", "left").select(
@@ -225,7 +230,8 @@ def summary_diff(stored: DataFrame, computed: DataFrame, since=dt.date(2024, 1,
     same = F.lit(True)
     for m in measures:
         same = same & F.col("s_" + m).eqNullSafe(F.col("c_" + m))
-    status = (F.when(F.col("_c").isNull() & (F.col("report_date") >= F.lit(since)), "not_in_feed")
+    status = (F.when(F.col("_c").isNull() & (F.col("report_date") >= F.lit(since))
+                     & (F.year("report_date") == F.year(F.lit(since))), "not_in_feed")
               .when(F.col("_c").isNotNull() & ~same, "differs"))
     return j.withColumn("status", status).where(F.col("status").isNotNull()).select(
         "report_date", "status",
@@ -236,7 +242,7 @@ def summary_diff(stored: DataFrame, computed: DataFrame, since=dt.date(2024, 1,
 
 def task_run_stats(runs: DataFrame) -> DataFrame:
     """Per task: tries, retries, failures, run dates and the median duration in seconds."""
-    secs = F.col("ended_at").cast("timestamp").cast("double") - F.col("started_at").cast("timestamp").cast("double")
+    secs = seconds_between(F.col("started_at"), F.col("ended_at"))
     return runs.groupBy("task").agg(
         F.count("started_at").alias("tries"),
         F.count_if(F.col("try_number") > 1).alias("retries"),
@@ -257,7 +263,7 @@ def resume_runs(runs: DataFrame, end_date=dt.date(2024, 12, 31)) -> DataFrame:
     latest = runs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select("run_date", "task", "state")
     span = runs.agg(F.min("run_date").alias("lo"))
     order = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(t).alias("task")) for i, t in enumerate(schemas.TASK_ORDER)])
-    grid = (span.select(F.explode(F.sequence("lo", F.lit(end_date))).alias("run_date"))
+    grid = (span.where(F.col("lo") <= F.lit(end_date)).select(F.explode(F.sequence("lo", F.lit(end_date))).alias("run_date"))
             .select("run_date", F.explode(order).alias("t")).select("run_date", "t.pos", "t.task"))
     status = grid.join(latest, ["run_date", "task"], "left")
     pending = status.where(F.col("state").isNull() | (F.col("state") != "success"))

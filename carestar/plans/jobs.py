@@ -408,6 +408,7 @@ def gold_build(spark: SparkSession, source_dir: str, d=None, root: str | None =
     """Load every day before ``d`` (default: the newest), then model ``d`` incrementally."""
     d = _day_or_newest(spark, source_dir, d)
     wh = warehouse_for(spark, source_dir, root)
+    stages.reject_stale_day(wh, d)
     lines, manifest = read_lines(spark, source_dir), read_manifest(spark, source_dir)
     batches.run_batches(wh, lines.where(F.col("batch_date") < F.lit(d)), manifest.where(F.col("batch_date") < F.lit(d)))
     stages.bronze_stage(wh, lines, manifest, d)

@@ -47,7 +47,7 @@ def fingerprints(wh: Warehouse) -> dict[str, tuple[int, int]]:
     for name, df in _tables(wh).items():
         cols = CONTENT[name] or df.columns
         row = df.agg(F.count(F.lit(1)).alias("n"),
-                     F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
+                     F.coalesce(F.sum(F.xxhash64(*cols, *[F.col(c).isNull() for c in cols]).cast("decimal(38,0)")), F.lit(0)).alias("h")).first()
         out[name] = (int(row["n"]), int(row["h"]))
     return out
 

@@ -15,6 +15,7 @@ from carestar import schemas
 from carestar.operators.cleaning import rejected_rows, silver_rows, with_record_hash
 from carestar.operators.dimensions import merge_dates, merge_members
 from carestar.operators.facts import daily_summary, facts_for_day, stored_facts, summary_upsert
+from carestar.operators.keys import backfill_keys
 from carestar.operators.scd2 import apply_day
 from carestar.sources.feed import extract, on_day
 from carestar.sources.tables import Warehouse, as_date
@@ -93,6 +94,13 @@ def newest_loaded_day(wh: Warehouse):
     return row[0] if row else None
 
 
+def reject_stale_day(wh: Warehouse, d) -> None:
+    """Raise StaleRunDate if ``d`` is older than the newest loaded day."""
+    d, newest = as_date(d), newest_loaded_day(wh)
+    if newest is not None and d < newest:
+        raise StaleRunDate(f"{d} is older than the newest loaded day {newest}; rebuild gold instead")
+
+
 def gold_stage(wh: Warehouse, d, now=None) -> DataFrame:
     """Model day ``d``: merge members, apply the patient history, replace the day's facts and
     upsert its summary row. Returns the day's facts as stored.
@@ -102,15 +110,13 @@ def gold_stage(wh: Warehouse, d, now=None) -> DataFrame:
     """
     now = now or now_ntz()
     d = as_date(d)
-    newest = newest_loaded_day(wh)
-    if newest is not None and d < newest:
-        raise StaleRunDate(f"{d} is older than the newest loaded day {newest}; rebuild gold instead")
+    reject_stale_day(wh, d)
     clean_day = on_day(read(wh, CLEAN), d).persist()
     hospitals = wh.replace_table(
-        merge_members(read(wh, DIM_HOSPITAL), clean_day.select(F.col("hospital").alias("hospital_name")),
+        merge_members(backfill_keys(read(wh, DIM_HOSPITAL), "hospital_sk", ["hospital_name"]), clean_day.select(F.col("hospital").alias("hospital_name")),
                       "hospital_sk", "hospital_name"), DIM_HOSPITAL)
     diseases = wh.replace_table(
-        merge_members(read(wh, DIM_DISEASE), clean_day.select(F.col("disease").alias("disease_name")),
+        merge_members(backfill_keys(read(wh, DIM_DISEASE), "disease_sk", ["disease_name"]), clean_day.select(F.col("disease").alias("disease_name")),
                       "disease_sk", "disease_name"), DIM_DISEASE)
     dates = wh.replace_table(merge_dates(read(wh, DIM_DATE), clean_day), DIM_DATE)
     patients = wh.replace_table(apply_day(read(wh, DIM_PATIENT), clean_day, d), DIM_PATIENT)

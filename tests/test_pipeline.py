@@ -207,3 +207,22 @@ def test_resume_runs_pending_days_from_their_restart_task(spark, warehouse):
     other = Warehouse(spark, tempfile.mkdtemp(prefix="carestar-test-"))
     batches.run_batches(other, lines, manifest)
     assert _natural(batches.stored_view(warehouse)) == _natural(batches.stored_view(other))
+
+
+def test_running_some_days_again_keeps_the_other_days(spark, warehouse):
+    lines, manifest = feed(spark)
+    now = dt.datetime(2024, 2, 1)
+    names = (stages.RAW, stages.CLEAN, stages.FACT, stages.SUMMARY)
+    batches.run_batches(warehouse, lines, manifest, now=now)
+    before = {n: sorted(map(repr, stages.read(warehouse, n).collect())) for n in names}
+    batches.run_batches(warehouse, lines.where(F.col("batch_date") == D2), manifest.where(F.col("batch_date") == D2), now=now)
+    assert {n: sorted(map(repr, stages.read(warehouse, n).collect())) for n in names} == before
+
+
+def test_a_member_without_a_key_gets_one_before_facts_are_built(spark, warehouse):
+    lines, manifest = feed(spark)
+    warehouse.replace_table(spark.createDataFrame([(None, "North"), (7, "South")], schemas.DIM_HOSPITAL), stages.DIM_HOSPITAL)
+    stages.bronze_stage(warehouse, lines, manifest, D1)
+    stages.silver_stage(warehouse, D1)
+    facts = stages.gold_stage(warehouse, D1)
+    assert facts.count() > 0 and facts.where("hospital_sk IS NULL").count() == 0
