@@ -11,10 +11,6 @@ from carestar import schemas
 from carestar.operators.dimensions import member_lookup
 from carestar.operators.keys import dense_ids, highest_key
 from carestar.operators.scd2 import open_versions, versions_from_clean, versions_of, with_version_start
-from carestar.operators.sizing import broadcast_if_small
-
-# Dimensions whose size does not grow with the data; broadcast when proven below this bound.
-SMALL_DIMENSION_ROWS = 1_000_000
 
 
 def factable(clean: DataFrame) -> DataFrame:
@@ -25,9 +21,9 @@ def factable(clean: DataFrame) -> DataFrame:
 def _attach_members(rows: DataFrame, hospitals: DataFrame, diseases: DataFrame,
                     dates: DataFrame) -> DataFrame:
     """Swap hospital, disease and both date values for their surrogate keys (inner joins)."""
-    h = broadcast_if_small(member_lookup(hospitals, "hospital_sk", "hospital_name"), SMALL_DIMENSION_ROWS)
-    s = broadcast_if_small(member_lookup(diseases, "disease_sk", "disease_name"), SMALL_DIMENSION_ROWS)
-    cal = broadcast_if_small(dates.select("date_sk", "date_value"), SMALL_DIMENSION_ROWS)
+    h = member_lookup(hospitals, "hospital_sk", "hospital_name")
+    s = member_lookup(diseases, "disease_sk", "disease_name")
+    cal = dates.select("date_sk", "date_value")
     adm = cal.select(F.col("date_value").alias("admission_date"), F.col("date_sk").alias("admission_date_sk"))
     dis = cal.select(F.col("date_value").alias("discharge_date"), F.col("date_sk").alias("discharge_date_sk"))
     return (

@@ -128,11 +128,11 @@ def placeholder_share(lines: DataFrame, placeholder: int = schemas.PLACEHOLDER_P
 def restated_lines(lines: DataFrame) -> DataFrame:
     """Pairs of a correction-file line and an earlier line of the same day it restates.
 
-    Lines pair on batch day, patient id text and admission text (both non-NULL after null
-    tokens); the earlier line must have arrived earlier.
+    Lines pair on batch day and on the unchanged texts of patient id and admission date; the
+    earlier line must have arrived earlier.
     """
     base = lines.select("source_seq", "source_file", "batch_date", "received_at",
-                        null_token("patient_id").alias("pid"), null_token("admission_date").alias("adm"),
+                        F.col("patient_id").alias("pid"), F.col("admission_date").alias("adm"),
                         "discharge_date", "treatment_cost").where(F.col("pid").isNotNull() & F.col("adm").isNotNull())
     corr = base.where(F.col("source_file").endswith("_correction.csv")).alias("c")
     earlier = base.alias("e")

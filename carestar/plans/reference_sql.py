@@ -419,8 +419,8 @@ WHERE (c.report_date IS NULL AND s.report_date >= DATE '2024-01-01')
        OR s.avg_stay_days IS DISTINCT FROM c.avg_stay_days OR s.unique_patients IS DISTINCT FROM c.unique_patients))""")
 
 RESTATED_LINES_SQL = f"""
-WITH b AS (SELECT source_seq, source_file, batch_date, received_at, {_nt('patient_id')} AS pid,
-                  {_nt('admission_date')} AS adm, discharge_date, treatment_cost FROM encounter_feed)
+WITH b AS (SELECT source_seq, source_file, batch_date, received_at, patient_id AS pid,
+                  admission_date AS adm, discharge_date, treatment_cost FROM encounter_feed)
 SELECT DISTINCT c.source_seq AS correction_seq, e.source_seq AS earlier_seq, c.batch_date, c.pid AS patient_id,
        c.treatment_cost IS DISTINCT FROM e.treatment_cost AS cost_changed,
        c.discharge_date IS DISTINCT FROM e.discharge_date AS discharge_changed

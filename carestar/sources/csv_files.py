@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "nullValue": "",
 }
+# What the reader puts for a quoted empty field, to tell it from NULL.
+_EMPTY = "\u0000"
 
 
 def read_landed(spark: SparkSession, root: str, manifest: DataFrame, width: int,
@@ -78,4 +80,6 @@ def read_clean_export(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(schemas.CLEAN).option("enforceSchema", "false").option("dateFormat", "yyyy-MM-dd")
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path).select(*schemas.CLEAN.fieldNames())
+    rows = reader.option("emptyValue", _EMPTY).csv(path)
+    return rows.select([F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+                        if f.dataType == T.StringType() else f.name for f in schemas.CLEAN])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions import null_token, parse_date
-from carestar.operators.sizing import broadcast_if_small
 
 FEED_TABLE = "encounter_feed"
 MANIFEST_TABLE = "feed_files"
@@ -70,15 +69,11 @@ def header_flags(manifest: DataFrame) -> DataFrame:
                            loadable.alias("loadable"))
 
 
-def with_header_flags(lines: DataFrame, manifest: DataFrame, max_files: int = 2_000_000) -> DataFrame:
+def with_header_flags(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Attach each line's header flags. Lines of files without a manifest row count as carrying
     the declared header (every flag true).
-
-    The manifest side is broadcast only when its row count is proven below ``max_files``;
-    otherwise Spark's own size-based strategy picks the join.
     """
-    flags = broadcast_if_small(header_flags(manifest), max_files)
-    out = lines.join(flags, "source_file", "left")
+    out = lines.join(header_flags(manifest), "source_file", "left")
     fill = {c: F.coalesce(F.col(c), F.lit(True)) for c in
             [f"has_{c}" for c in schemas.SOURCE_COLUMNS] + ["loadable"]}
     return out.withColumns(fill)

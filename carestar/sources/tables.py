@@ -3,8 +3,9 @@
 Each table is a Parquet dataset under one warehouse root, read with its declared schema.
 Batch tables are partitioned by ``batch_date``: a day is replaced by overwriting exactly its
 partition directory (a static overwrite), so an empty result clears the day and other days are
-never touched. Whole tables (dimensions, summary) are rewritten from a reliable checkpoint, so
-the plan that computes the new state no longer reads the files being replaced.
+never touched. Whole tables (dimensions, summary) are replaced by writing a new version folder
+next to the old one; readers take the newest complete version, so a write that fails leaves the
+table as it was. Old versions stay until the warehouse's owner clears them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,37 @@ from carestar.session import ensure_checkpoint_dir
 PARTITION = "batch_date"
 
 
+def _versions(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    """Version folders of a table in ascending order, by default also those left incomplete."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/v*{inside}")
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return sorted(s.getPath().toString().removesuffix(inside) for s in found)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of the table at ``path``; a missing table reads as empty.
+
+    Any other failure to read is raised, so that nobody takes an unreadable table for an empty one.
+    """
+    complete = _versions(spark, path, "/_SUCCESS")
+    try:
+        return spark.read.schema(schema).parquet(complete[-1] if complete else path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df``, which may be computed from it; return the stored rows."""
+    spark = df.sparkSession
+    used = _versions(spark, path)
+    number = int(used[-1].rsplit("/v", 1)[1]) + 1 if used else 1
+    version = f"{path}/v{number:08d}"
+    df.write.parquet(version)
+    return spark.read.schema(df.schema).parquet(version)
+
+
 class Warehouse:
     """Tables of one pipeline under ``root`` (a folder every executor can reach)."""
 
@@ -41,10 +73,7 @@ class Warehouse:
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The table with its declared schema; a missing table reads as empty, and a column
         that older files lack reads as NULL."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_table(self.spark, self.path(name), schema)
 
     def replace_day(self, df: DataFrame, name: str, d) -> None:
         """Replace the ``batch_date = d`` partition with ``df`` (which may be empty)."""
@@ -58,10 +87,8 @@ class Warehouse:
          .partitionBy(PARTITION).parquet(self.path(name)))
 
     def replace_table(self, df: DataFrame, name: str) -> DataFrame:
-        """Rewrite a whole table, also when ``df`` is computed from that table's own files."""
-        staged = df.checkpoint(eager=True)
-        staged.write.mode("overwrite").parquet(self.path(name))
-        return staged
+        """Replace a whole table, also when ``df`` is computed from that table's own files."""
+        return write_version(df, self.path(name))
 
     def write_partitioned(self, df: DataFrame, name: str) -> None:
         """Rewrite a whole day-partitioned table."""

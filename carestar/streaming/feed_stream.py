@@ -26,6 +26,12 @@ from carestar.operators.cleaning import typed_columns, with_record_hash
 from carestar.operators.facts import daily_summary, factable
 from carestar.session import ensure_checkpoint_dir
 from carestar.sources.feed import header_flags
+from carestar.sources.tables import read_table, write_version
+
+SUMMARY_ROW = schemas._fields("report_date date, total_rows_processed bigint, total_treatment_cost decimal(18,2), "
+                           "avg_stay_days decimal(18,2), unique_patients bigint")
+LATE_LINES = schemas._fields("batch_date date, on_time bigint, late bigint, last_arrival timestamp_ntz")
+HOURLY_ARRIVALS = schemas._fields("window_start timestamp_ntz, lines bigint, files bigint, batch_days bigint")
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 50) -> DataFrame:
@@ -84,13 +90,6 @@ def _replace_days(batch: DataFrame, path: str, days: list) -> None:
                 f"{path}/batch_date={d.isoformat()}")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoints: str,
                    files_per_trigger: int = 50) -> None:
     """Keep the clean table and the daily summary current as files arrive.
@@ -106,7 +105,7 @@ def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out:
     payload = [c for c in schemas.CLEAN.fieldNames() if c not in ("patient_id", "batch_date", "stay_days")]
     best = typed.groupBy("patient_id", "batch_date").agg(
         F.max(F.struct("received_at", "source_seq", *payload)).alias("w"))
-    clean_path, summary_path, days_path = f"{out}/clean", f"{out}/daily_summary", f"{out}/days"
+    clean_path, summary_path = f"{out}/clean", f"{out}/daily_summary"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = batch.select("patient_id", "batch_date", "w.*").drop("received_at", "source_seq")
@@ -116,39 +115,38 @@ def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out:
         valid = winners.where(F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull()
                               & F.col("discharge_date").isNotNull()).withColumn(
             "stay_days", stay_days("admission_date", "discharge_date")).select(*schemas.CLEAN.fieldNames())
-        current = _read(spark, clean_path, schemas.CLEAN).where(F.col("batch_date").isin(days))
+        current = read_table(spark, clean_path, schemas.CLEAN).where(F.col("batch_date").isin(days))
         keys = winners.select("patient_id", "batch_date")
         kept = current.join(keys, [current.patient_id.eqNullSafe(keys.patient_id),
                                    current.batch_date == keys.batch_date], "left_anti")
         _replace_days(kept.unionByName(valid), clean_path, days)
-        refresh_summary(spark, clean_path, days_path, summary_path)
+        changed = read_table(spark, clean_path, schemas.CLEAN).where(F.col("batch_date").isin(days))
+        upsert_summary(spark, changed, spark.createDataFrame([(d,) for d in days], "batch_date date"), summary_path)
 
-    def record_days(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(days_path)
+    def open_days(batch: DataFrame, batch_id: int) -> None:
+        known = read_table(spark, summary_path, SUMMARY_ROW).select(F.col("report_date").alias("batch_date"))
+        upsert_summary(spark, spark.createDataFrame([], schemas.CLEAN), batch.join(known, "batch_date", "left_anti"), summary_path)
 
-    q0 = (days_seen.writeStream.outputMode("append").foreachBatch(record_days)
+    q0 = (days_seen.writeStream.outputMode("append").foreachBatch(open_days)
           .option("checkpointLocation", f"{checkpoints}/days").trigger(availableNow=True).start())
     _run(q0)
     q = (best.writeStream.outputMode("update").foreachBatch(upsert)
          .option("checkpointLocation", f"{checkpoints}/clean").trigger(availableNow=True).start())
     _run(q)
-    refresh_summary(spark, clean_path, days_path, summary_path)
 
 
-def refresh_summary(spark: SparkSession, clean_path: str, days_path: str, summary_path: str) -> None:
-    """Rewrite the summary from the clean table: one row per seen batch day, zeros when empty."""
-    clean = _read(spark, clean_path, schemas.CLEAN)
-    days = _read(spark, days_path, schemas._fields("batch_date date")).distinct()
-    summary = daily_summary(factable(clean).withColumnsRenamed({"hospital": "hospital_name",
-                                                                  "disease": "disease_name"}), days)
-    summary.checkpoint(eager=True).write.mode("overwrite").parquet(summary_path)
+def upsert_summary(spark: SparkSession, clean: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the summary rows of ``days`` with those of their ``clean`` rows, zeros for a day without any."""
+    named = factable(clean).withColumnsRenamed({"hospital": "hospital_name", "disease": "disease_name"})
+    _upsert_table(spark, path, ["report_date"], SUMMARY_ROW)(daily_summary(named, days), 0)
 
 
 def _upsert_table(spark: SparkSession, path: str, keys: list[str], schema):
+    """A function that replaces the rows of a small table whose keys a micro-batch holds."""
     def fn(batch: DataFrame, batch_id: int) -> None:
-        current = _read(spark, path, schema)
+        current = read_table(spark, path, schema)
         merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*schema.fieldNames()))
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+        write_version(merged, path)
     return fn
 
 
@@ -161,8 +159,7 @@ def late_lines(spark: SparkSession, landing: str, out: str, checkpoints: str, de
     late = F.col("received_at") > deadline
     agg = lines.groupBy("batch_date").agg(
         F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"), F.max("received_at").alias("last_arrival"))
-    schema = schemas._fields("batch_date date, on_time bigint, late bigint, last_arrival timestamp_ntz")
-    q = (agg.writeStream.outputMode("update").foreachBatch(_upsert_table(spark, f"{out}/late_lines", ["batch_date"], schema))
+    q = (agg.writeStream.outputMode("update").foreachBatch(_upsert_table(spark, f"{out}/late_lines", ["batch_date"], LATE_LINES))
          .option("checkpointLocation", f"{checkpoints}/late_lines").trigger(availableNow=True).start())
     _run(q)
 
@@ -180,8 +177,7 @@ def hourly_arrivals(spark: SparkSession, landing: str, out: str, checkpoints: st
         F.count(F.lit(1)).alias("lines"), F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
         F.size(F.collect_set("batch_date")).cast("bigint").alias("batch_days"))
     agg = agg.select(F.col("window.start").alias("window_start"), "lines", "files", "batch_days")
-    schema = schemas._fields("window_start timestamp_ntz, lines bigint, files bigint, batch_days bigint")
     q = (agg.writeStream.outputMode("update")
-         .foreachBatch(_upsert_table(spark, f"{out}/hourly_arrivals", ["window_start"], schema))
+         .foreachBatch(_upsert_table(spark, f"{out}/hourly_arrivals", ["window_start"], HOURLY_ARRIVALS))
          .option("checkpointLocation", f"{checkpoints}/hourly_arrivals").trigger(availableNow=True).start())
     _run(q)

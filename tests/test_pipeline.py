@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions import parse_date, record_hash
+from carestar.operators.facts import summary_upsert
 from carestar.plans import batches, stages
+from carestar.sources.csv_files import export_clean, read_clean_export
 from carestar.sources.tables import Warehouse
 
 D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
@@ -226,3 +228,33 @@ def test_a_member_without_a_key_gets_one_before_facts_are_built(spark, warehouse
     stages.silver_stage(warehouse, D1)
     facts = stages.gold_stage(warehouse, D1)
     assert facts.count() > 0 and facts.where("hospital_sk IS NULL").count() == 0
+
+
+def test_a_failed_write_leaves_the_stored_table(spark, warehouse):
+    old = spark.createDataFrame([(7, "South")], schemas.DIM_HOSPITAL)
+    warehouse.replace_table(old, stages.DIM_HOSPITAL)
+    broken = old.withColumn("hospital_name", F.raise_error(F.lit("lost")).cast("string"))
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_table(broken, stages.DIM_HOSPITAL)
+    assert stages.read(warehouse, stages.DIM_HOSPITAL).collect() == old.collect()
+    warehouse.replace_table(stages.read(warehouse, stages.DIM_HOSPITAL).union(old), stages.DIM_HOSPITAL)
+    assert stages.read(warehouse, stages.DIM_HOSPITAL).count() == 2
+
+
+def test_summary_upsert_keeps_other_dates_and_can_run_twice(spark):
+    was, now = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 1)
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3)]
+    stored = spark.createDataFrame([(days[0], 1, None, None, 1, was), (days[1], 2, None, None, 2, was)], schemas.SUMMARY)
+    fresh = spark.createDataFrame([(days[1], 20, None, None, 9, now), (days[2], 3, None, None, 3, now)], schemas.SUMMARY).drop("updated_at")
+    once = summary_upsert(stored, fresh, now)
+    got = {r["report_date"]: (r["total_rows_processed"], r["updated_at"]) for r in once.collect()}
+    assert got == {days[0]: (1, was), days[1]: (20, now), days[2]: (3, now)}
+    assert sorted(summary_upsert(once, fresh, now).collect()) == sorted(once.collect())
+
+
+def test_export_tells_empty_text_from_null(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    row = dict.fromkeys(schemas.CLEAN.fieldNames()) | {"patient_id": 1, "batch_date": day}
+    clean = spark.createDataFrame([row | {"patient_name": "", "hospital": None}, row | {"patient_name": ' a,"b" '}], schemas.CLEAN)
+    export_clean(clean, str(tmp_path / "csv"))
+    assert sorted(map(repr, read_clean_export(spark, str(tmp_path / "csv")).collect())) == sorted(map(repr, clean.collect()))
