@@ -41,8 +41,11 @@ def most_apart(size: int, percent: int) -> int:
     return size * (100 - percent) // percent
 
 
-def region_keys(own: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two similar sets share at least one."""
+def region_keys(own: np.ndarray, percent: int) -> list[tuple[int, int, np.ndarray]]:
+    """``level``, ``needed`` and keys of each size class in which a set can have partners.
+
+    Two similar sets have a level in common, and each of them shares at least ``needed`` of its keys there.
+    """
     n, out = len(own), []
     level = n.bit_length()
     for at in (level, level - 1):
@@ -56,27 +59,33 @@ def region_keys(own: np.ndarray, percent: int) -> np.ndarray:
         inside, first = np.unique(place[order], return_index=True)
         mixed = (own[order] ^ (own[order] >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
         total = np.add.reduceat(mixed, first)
-        out.append((total ^ (total >> np.uint64(29))) * _SALT + inside + np.uint64(at << 40))
-        if len(inside) <= apart:
+        keys = (total ^ (total >> np.uint64(29))) * _SALT + inside + np.uint64(at << 40)
+        if len(inside) > apart:
+            # Each shingle in which a partner differs spoils one slice at most.
+            out.append((at, len(inside) - most_apart(n, percent), np.unique(keys)))
+        else:
             # Too few slices are filled to be sure of a common one; partners are in the same position.
-            out.append(own[:n - -(-n * percent // 100) + 1])
-    return np.unique(np.concatenate(out)) if out else own
+            out.append((at, 1, np.unique(np.concatenate([keys, own[:n - -(-n * percent // 100) + 1]]))))
+    return out
 
 
 def _regions(words: int, percent: int):
     def emit(batches):
         seen: set[int] = set()
         for batch in batches:
-            ids, keys = [], []
+            ids, classes, keys = [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 own = shingles(text.as_py(), words)
                 if len(own) and (whole := int(np.bitwise_xor.reduce(own * _SALT)) ^ len(own)) not in seen:
                     if len(seen) < 1_000_000:
                         seen.add(whole)  # a later copy adds no keys: copies are linked by themselves
-                    keys.append(region_keys(own, percent))
-                    ids.append(np.full(len(keys[-1]), doc_id))
+                    for level, needed, found in region_keys(own, percent):
+                        keys.append(found)
+                        ids.append(np.full(len(found), doc_id))
+                        classes.append(np.full(len(found), needed << 8 | level))
             if ids:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids)),
+                                                  pa.array(np.concatenate(classes))], ["key", "id", "class"])
     return emit
 
 
@@ -100,9 +109,14 @@ def _set_sizes(words: int):
 
 def similar_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect every group of similar, different sets of ``docs`` (``doc_id``, binary ``text``)."""
-    keys = docs.mapInArrow(_regions(words, percent), "key long, id long")
-    pivot = F.first("id").over(Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, 0))
-    pairs = stored(keys.select("id", pivot.alias("pivot")).where("id <> pivot").distinct(), "pairs")
+    keys = docs.mapInArrow(_regions(words, percent), "key long, id long, class long")
+    in_region = Window.partitionBy("key").orderBy("id")
+    pivot = F.first("id").over(in_region.rowsBetween(Window.unboundedPreceding, 0))
+    common = keys.select("id", "class", pivot.alias("pivot"), F.lead("id").over(in_region).alias("next")).where("id <> pivot or next is not null")
+    # A text that shares too few keys for any partner leaves the search ("class" holds that number above its level).
+    shared = F.sum("keys").over(Window.partitionBy("id", "class"))
+    pairs = stored(common.groupBy("id", "class", "pivot").agg(F.count(F.lit(1)).alias("keys")).withColumn("shared", shared)
+                   .where("shared >= shiftright(class, 8) and id <> pivot").select("id", "pivot").distinct(), "pairs")
     needed = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
     sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, own array<long>"), "sets")
     size, apart = F.size("own") + F.size("theirs"), F.size("differ")
