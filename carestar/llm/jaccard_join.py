@@ -107,8 +107,8 @@ def _set_sizes(words: int):
     return emit
 
 
-def similar_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect every group of similar, different sets of ``docs`` (``doc_id``, binary ``text``)."""
+def compared_with_pivots(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Every text of a region (``id``, set size ``n``) with how it differs from the ``pivot`` and if both are ``linked``."""
     keys = docs.mapInArrow(_regions(words, percent), "key long, id long, class long")
     in_region = Window.partitionBy("key").orderBy("id")
     pivot = F.first("id").over(in_region.rowsBetween(Window.unboundedPreceding, 0))
@@ -120,16 +120,19 @@ def similar_links(docs: DataFrame, words: int, percent: int) -> DataFrame:
     needed = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
     sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, own array<long>"), "sets")
     size, apart = F.size("own") + F.size("theirs"), F.size("differ")
-    near = stored(pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("own").alias("theirs")), "pivot")
+    return stored(pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("own").alias("theirs")), "pivot")
                   .withColumn("differ", F.concat(F.array_except("own", "theirs"), F.array_except("theirs", "own")))
                   .select("pivot", "id", F.size("own").alias("n"), "differ",
                           (apart * (100 + percent) <= size * (100 - percent)).alias("linked")), "near")
-    links = near.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
-    return links.union(_links_seen_from_pivots(near, percent))
 
 
-def _links_seen_from_pivots(near: DataFrame, percent: int) -> DataFrame:
-    """Links between texts of one region of which at least one is not linked to the pivot."""
+def links_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between texts of one region that are not in the same one of the ``groups`` found so far."""
+    of = lambda name: groups.select(F.col("id").alias(name), F.col("component_id").alias(f"{name}_group"))
+    grouped = near.drop("linked").join(of("id"), "id", "left").join(of("pivot"), "pivot", "left")
+    group = F.coalesce("id_group", "id")
+    near = stored(grouped.select("pivot", "id", "n", "differ", group.alias("group"), (group == F.coalesce("pivot_group", "pivot")).alias("linked"))
+                  .withColumn("open", ~F.min("linked").over(Window.partitionBy("pivot"))).where("open").drop("open"), "open")
     # n and d: a text's size and its differences from the pivot. Two partners differ by at most (n + n2) * gap,
     # with n2 <= n / share; so do their d, and a text without a neighbour that near has no partner.
     gap, share = (100 - percent) / (100 + percent), percent / 100
@@ -137,21 +140,22 @@ def _links_seen_from_pivots(near: DataFrame, percent: int) -> DataFrame:
     by_distance = Window.partitionBy("pivot").orderBy("d", "id")
     alone = ~(F.coalesce(F.col("d") - F.lag("d").over(by_distance) <= reach + 1e-9, F.lit(False))
               | F.coalesce(F.lead("d").over(by_distance) - F.col("d") <= reach + 1e-9, F.lit(False)))
-    open_regions = near.where("not linked").select("pivot").distinct()
-    rows = (near.join(open_regions, "pivot").withColumn("d", F.size("differ")).withColumn("alone", alone).where("not alone")
-            .select("pivot", "id", "n", "linked", "d", F.explode("differ").alias("e")))
+    rows = (near.withColumn("d", F.size("differ")).withColumn("alone", alone).where("not alone")
+            .select("pivot", "id", "n", "group", "linked", "d", F.explode("differ").alias("e")))
     uses = rows.groupBy("pivot", "e").agg(F.count(F.lit(1)).alias("uses"))
     place = F.row_number().over(Window.partitionBy("pivot", "id").orderBy("uses", "e"))
     ranked = rows.join(uses.where("uses > 1"), ["pivot", "e"], "left").withColumn("uses", F.coalesce("uses", F.lit(1))).withColumn("place", place)
     fewer = F.greatest(F.floor(F.col("d") * (1 - gap) / 2 - 1e-9) + 1, F.ceil(F.col("d") - reach / 2 - 1e-9))
     more = F.greatest(F.lit(1), F.ceil(F.col("d") - reach - 1e-9))
     useful = ranked.where("uses > 1")
-    nearer = useful.where(F.col("place") <= F.col("d") - fewer + 1).select("pivot", "e", F.col("id").alias("a"), F.col("d").alias("d_a"), F.col("n").alias("n_a"))
-    farther = useful.where(~F.col("linked") & (F.col("place") <= F.col("d") - more + 1)).select("pivot", "e", F.col("id").alias("b"), "d", "n")
+    nearer = useful.where(F.col("place") <= F.col("d") - fewer + 1).select(
+        "pivot", "e", F.col("id").alias("a"), F.col("d").alias("d_a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"), F.col("linked").alias("linked_a"))
+    farther = useful.where(F.col("place") <= F.col("d") - more + 1).select("pivot", "e", F.col("id").alias("b"), "d", "n", "group", "linked")
     apart = (100 - percent) * (F.col("n") + F.col("n_a"))
-    pairs = (nearer.join(farther, ["pivot", "e"]).where((F.col("a") != F.col("b")) & (F.col("d_a") <= F.col("d"))
-                                                       & ((F.col("d") - F.col("d_a")) * (100 + percent) <= apart))
-             .select("pivot", "a", "b").distinct())
+    possible = (F.col("group_a") != F.col("group")) & (F.col("d_a") <= F.col("d")) & ((F.col("d") - F.col("d_a")) * (100 + percent) <= apart)
+    # Texts linked to the pivot are in one group, so they are never paired with each other.
+    met = lambda left, right: left.join(right, ["pivot", "e"]).where(possible).select("pivot", "a", "b")
+    pairs = met(nearer, farther.where("not linked")).union(met(nearer.where("not linked_a"), farther.where("linked"))).distinct()
     side = lambda name: near.select("pivot", F.col("id").alias(name), F.col("differ").alias(f"differ_{name}"), F.col("n").alias(f"n_{name}"))
     differ = F.size("differ_a") + F.size("differ_b") - 2 * F.size(F.array_intersect("differ_a", "differ_b"))
     return (pairs.join(side("a"), ["pivot", "a"]).join(side("b"), ["pivot", "b"])
@@ -169,7 +173,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sizes = stored(texts.mapInArrow(_set_sizes(words), "doc_id long, n_shingles long, whole long"), "sizes")
     first = sizes.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
     copies = sizes.join(first.select("whole", "a"), "whole").select("a", F.col("doc_id").alias("b"))
-    groups = components(similar_links(texts, words, percent).union(copies))
+    near = compared_with_pivots(texts, words, percent)
+    found = stored(components(near.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")).union(copies)), "groups")
+    groups = components(found.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(links_seen_from_pivots(near, found, percent)))
     return (sizes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
