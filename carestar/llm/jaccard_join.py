@@ -6,9 +6,10 @@ The sets form a metric space, which is split into regions around pivots:
    The shingle universe is therefore cut into more slices than two similar sets can differ in; similar
    sets agree on one slice at least. Texts that agree on a slice form a region, its smallest id is the
    pivot, and a text belongs to the region of every pivot it meets that way.
+   Similar sets agree on many slices, so a text that shares fewer with others than a partner would leaves.
 2. Each text is compared with its pivots. Those within the distance are linked to the pivot, hence to
    each other's group, and need no comparison among themselves.
-3. A region with texts outside that distance is joined again, as seen from the pivot: only the shingles
+3. A region whose texts are not all in one group by then is joined again, as seen from the pivot: only the shingles
    in which a text differs from it count. By the triangle inequality a text outside and a partner must
    share about half of those, so the rarest few of them lead to every pair that is left.
 
@@ -122,17 +123,13 @@ def compared_with_pivots(docs: DataFrame, words: int, percent: int) -> DataFrame
     size, apart = F.size("own") + F.size("theirs"), F.size("differ")
     return stored(pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("own").alias("theirs")), "pivot")
                   .withColumn("differ", F.concat(F.array_except("own", "theirs"), F.array_except("theirs", "own")))
-                  .select("pivot", "id", F.size("own").alias("n"), "differ",
+                  .select("pivot", "id", F.size("own").alias("n"), apart.alias("d"), "differ",
                           (apart * (100 + percent) <= size * (100 - percent)).alias("linked")), "near")
 
 
 def links_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between texts of one region that are not in the same one of the ``groups`` found so far."""
     of = lambda name: groups.select(F.col("id").alias(name), F.col("component_id").alias(f"{name}_group"))
-    grouped = near.drop("linked").join(of("id"), "id", "left").join(of("pivot"), "pivot", "left")
-    group = F.coalesce("id_group", "id")
-    near = stored(grouped.select("pivot", "id", "n", "differ", group.alias("group"), (group == F.coalesce("pivot_group", "pivot")).alias("linked"))
-                  .withColumn("open", ~F.min("linked").over(Window.partitionBy("pivot"))).where("open").drop("open"), "open")
     # n and d: a text's size and its differences from the pivot. Two partners differ by at most (n + n2) * gap,
     # with n2 <= n / share; so do their d, and a text without a neighbour that near has no partner.
     gap, share = (100 - percent) / (100 + percent), percent / 100
@@ -140,8 +137,13 @@ def links_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) ->
     by_distance = Window.partitionBy("pivot").orderBy("d", "id")
     alone = ~(F.coalesce(F.col("d") - F.lag("d").over(by_distance) <= reach + 1e-9, F.lit(False))
               | F.coalesce(F.lead("d").over(by_distance) - F.col("d") <= reach + 1e-9, F.lit(False)))
-    rows = (near.withColumn("d", F.size("differ")).withColumn("alone", alone).where("not alone")
-            .select("pivot", "id", "n", "group", "linked", "d", F.explode("differ").alias("e")))
+    group = F.coalesce("id_group", "id")
+    members = (near.select("pivot", "id", "n", "d").join(of("id"), "id", "left").join(of("pivot"), "pivot", "left")
+               .select("pivot", "id", "n", "d", group.alias("group"), (group == F.coalesce("pivot_group", "pivot")).alias("linked"))
+               .withColumn("closed", F.min("linked").over(Window.partitionBy("pivot"))).where("not closed")
+               .withColumn("alone", alone).where("not alone").drop("closed", "alone").distinct())
+    near = stored(near.drop("linked").join(members, ["pivot", "id", "n", "d"]), "open")
+    rows = near.select("pivot", "id", "n", "group", "linked", "d", F.explode("differ").alias("e"))
     uses = rows.groupBy("pivot", "e").agg(F.count(F.lit(1)).alias("uses"))
     place = F.row_number().over(Window.partitionBy("pivot", "id").orderBy("uses", "e"))
     ranked = rows.join(uses.where("uses > 1"), ["pivot", "e"], "left").withColumn("uses", F.coalesce("uses", F.lit(1))).withColumn("place", place)
