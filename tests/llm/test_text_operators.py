@@ -73,6 +73,18 @@ def test_leaks_are_found_with_other_values(spark):
     assert sorted((r["doc_id"], r["item_id"], r["n_changed"] > 0) for r in template_leaks.find_leaks(docs, items).collect()) == [(1, 9, True), (5, 9, False)]
 
 
+def _found_at(spark, item, text):
+    """At how many of 12 places in a document the item is found."""
+    docs = spark.createDataFrame([(i, "so " * i + "it went. " + text) for i in range(12)], "doc_id long, text string")
+    return template_leaks.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).count()
+
+
+def test_copies_with_one_changed_value_are_leaks(spark):
+    item = ("A baker made 12 loaves in the morning and sold them all before noon, then made 12 loaves in the afternoon "
+            "and sold half of them. How many were left?")
+    assert _found_at(spark, item, item.replace("then made 12", "then made 15")) == 12
+
+
 def test_threads_are_read_back_and_the_best_branch_wins(spark):
     # Made-up turns with markers and backslashes in their texts.
     rows = [(1, 1, None, "user", "<|end|>\\ a", 0.0), (1, 2, 1, "assistant", "\\<|text|>", 0.1), (1, 3, 1, "assistant", "b<", 0.9), (2, 1, 1, "user", "loop", 1.0)]
