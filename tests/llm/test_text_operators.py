@@ -85,6 +85,12 @@ def test_copies_with_one_changed_value_are_leaks(spark):
     assert _found_at(spark, item, item.replace("then made 12", "then made 15")) == 12
 
 
+def test_copies_of_short_items_and_of_items_full_of_numbers_are_leaks(spark):
+    for item in ("Add 12, 7, 33, 5 and 18, then take away 4, 9, 2 and 6 from 100.", "What is 7 times 8?", "1 2 3 4 5 6 7 8 9"):
+        assert _found_at(spark, item, item + " And so on.") == 12
+    assert _found_at(spark, "What is 7 times 8?", "What is 6 times 8?") == 0
+
+
 def test_threads_are_read_back_and_the_best_branch_wins(spark):
     # Made-up turns with markers and backslashes in their texts.
     rows = [(1, 1, None, "user", "<|end|>\\ a", 0.0), (1, 2, 1, "assistant", "\\<|text|>", 0.1), (1, 3, 1, "assistant", "b<", 0.9), (2, 1, 1, "user", "loop", 1.0)]
