@@ -66,7 +66,8 @@ def windows(texts: DataFrame, key: str, short: list[int]) -> DataFrame:
     """
     form = lambda kind, words, template, size=WINDOW: F.struct(
         F.lit(kind).alias("form"), F.lit(size).alias("size"), F.col(words).alias("words"), F.col(template).alias("template"))
-    forms = F.array(form(PLAIN, "plain", "template"), form(TEMPLATE, "template", "template"), *[form(PLAIN, "plain", "template", n) for n in short])
+    forms = F.array(form(PLAIN, "plain", "template"), form(TEMPLATE, "template", "template"),
+                    form(FIRST_WORDS, "first_words", "first_words"), *[form(PLAIN, "plain", "template", n) for n in short])
     size, text = F.col("f.size"), F.col("text")
     word = lambda k: F.when(size > k, F.get("f.words", F.col("pos") + k))
     part = lambda words: F.slice(words, F.col("pos") + 1, size)

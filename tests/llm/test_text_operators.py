@@ -91,6 +91,11 @@ def test_copies_of_short_items_and_of_items_full_of_numbers_are_leaks(spark):
     assert _found_at(spark, "What is 7 times 8?", "What is 6 times 8?") == 0
 
 
+def test_questions_about_other_people_are_leaks(spark):
+    item = "Tom has 5 apples. Tom gives 2 apples to Ann. How many apples does Tom have left?"
+    assert _found_at(spark, item, "Ben has 7 apples. Ben gives 3 apples to Eve. How many apples does Ben have left?") == 12
+
+
 def test_threads_are_read_back_and_the_best_branch_wins(spark):
     # Made-up turns with markers and backslashes in their texts.
     rows = [(1, 1, None, "user", "<|end|>\\ a", 0.0), (1, 2, 1, "assistant", "\\<|text|>", 0.1), (1, 3, 1, "assistant", "b<", 0.9), (2, 1, 1, "user", "loop", 1.0)]
