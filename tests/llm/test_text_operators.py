@@ -135,3 +135,18 @@ def test_language_quality_lines_and_licences(spark, docs):
     finder = licence_scan.NoticeFinder(licence_scan.TEMPLATES)
     assert [f[0] for f in finder.find("Words. Released under\nthe MIT License. And: Licensed under CC BY-NC 3.0.")] == ["MIT", "CC-BY-NC"]
     assert finder.find(None) == finder.find("a licence to sing") == []
+
+
+def test_licences_are_told_apart():
+    finder = licence_scan.NoticeFinder(licence_scan.TEMPLATES)
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+              "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    for text, licence in ((header.format(""), "GPL"), (header.format("Lesser "), "LGPL"), (header.format("Affero "), "AGPL"),
+                          (creative.format(""), "CC-BY"), (creative.format("-ShareAlike"), "CC-BY-SA"),
+                          (creative.format("-NonCommercial-ShareAlike"), "CC-BY-NC-SA"), (creative.format("-NoDerivatives"), "CC-BY-ND"),
+                          ("Licensed under CC BY 4.0.", "CC-BY"), ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND"), ("Licensed under CC0 1.0.", "CC0"),
+                          ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL"),
+                          ("Released under the ISC License.", "ISC"), ("SPDX-License-Identifier: AGPL-3.0-only", "AGPL")):
+        assert [f[0] for f in finder.find("Some words. " + text + " More words.")] == [licence], text
+    assert finder.find("Released under the Village License.") == []
