@@ -1,7 +1,7 @@
 """Line-first cleaning: drop lines that are not prose, then judge a text by what is left.
 
-Each line is held against rules for navigation (short items between separators), punctuation (marks
-on most words, or a list without an end), and boilerplate phrases. Lines that fail are removed; a
+Each line is held against rules for navigation (short items between separators, or one to a line),
+punctuation (marks on most words, or a list without an end), and boilerplate phrases. Lines that fail are removed; a
 text that loses more than ``MAX_LOST`` of its words is rejected. Counts that need the whole text
 (repeated lines, repeated eight-word windows, symbols) come along for other rules.
 """
@@ -28,7 +28,13 @@ BOILERPLATE = (b"all rights reserved", b"cookie policy", b"privacy policy", b"te
                b"sign in", b"sign up", b"log in", b"click here", b"read more", b"share this", b"enable javascript",
                b"licensed under", b"mit license")
 BOILERPLATE_WORDS = 20
+#: A line of so many commas or semicolons, with so many words to each at most and no end of a sentence, is a bare list.
+LIST_MARKS, LIST_WORDS = 8, 4
+#: So many lines in a row of so many words and bytes at most, none with closing punctuation, are a menu.
+MENU_LINES, MENU_WORDS, MENU_BYTES = 5, 5, 60
 _SEPARATOR = re.compile(rb"(?<!\S)(?:[|>]|\xc2\xbb|\xe2\x80\xba|\xe2\x80\xa2|\xc2\xb7)(?!\S)")  # | > » › • ·
+_SENTENCE_END = re.compile(rb"(?:[.!?]|\xe2\x80\xa6|\xe3\x80\x82|\xef\xbc\x81|\xef\xbc\x9f)[\"')\]]*(?!\S)")  # also … 。 ！ ？
+_CLOSED = re.compile(rb"(?:[.!?:;,\"')\]]|\xe2\x80[\xa6\x9c\x9d]|\xc2\xbb|\xe3\x80\x82|\xef\xbc[\x81\x9f\x8c])\s*$")  # also … “ ” » 。 ！ ？ ，
 _MARKED = re.compile(rb"[#*$%&|<>!?]{2}(?!\S)")
 
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words", "base_failed", "kept",
@@ -40,12 +46,31 @@ def line_fails(line: bytes, n_words: int) -> bool:
     """Whether a line with ``n_words`` words is navigation, markup or boilerplate instead of prose."""
     if 4 * len(_SEPARATOR.findall(line)) > n_words or 2 * len(_MARKED.findall(line)) > n_words:
         return True
+    marks = line.count(b",") + line.count(b";")
+    if marks >= LIST_MARKS and n_words <= LIST_WORDS * (marks + 1) and not _SENTENCE_END.search(line):
+        return True
     if n_words > BOILERPLATE_WORDS:
         return False
     low = line.lower()
     return any(phrase in low for phrase in BOILERPLATE)
 
 
+def menu_lines(lines: list[bytes]) -> set[int]:
+    """Places of the lines that are menu entries, one to a line; empty lines between them do not count."""
+    found: set[int] = set()
+    run: list[int] = []
+    for i, line in enumerate([*lines, b"."]):
+        if len(line) <= MENU_BYTES and not line.strip():
+            continue
+        if len(line) <= MENU_BYTES and len(line.split()) <= MENU_WORDS and not _CLOSED.search(line):
+            run.append(i)
+            continue
+        if len(run) >= MENU_LINES:
+            found.update(run)
+        run = []
+    return found
+
+
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
     """Words inside windows of ``size`` words that occur at least twice in the text."""
     windows = window_hashes(word_hashes(words), size)
@@ -66,14 +91,14 @@ def judge(text: str | None) -> tuple:
     lines = text.encode("utf-8", "surrogatepass").split(b"\n")
     seen: set[bytes] = set()
     words: list[bytes] = []
-    kept_lines, repeats, lost = [], 0, 0
-    for line in lines:
+    kept_lines, repeats, lost, menu = [], 0, 0, menu_lines(lines)
+    for i, line in enumerate(lines):
         own = line.split()
         if own:
             words += own
             repeats += line in seen
             seen.add(line)
-            if line_fails(line, len(own)):
+            if i in menu or line_fails(line, len(own)):
                 lost += len(own)
                 continue
         kept_lines.append(line)

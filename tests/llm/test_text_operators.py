@@ -150,3 +150,12 @@ def test_licences_are_told_apart():
                           ("Released under the ISC License.", "ISC"), ("SPDX-License-Identifier: AGPL-3.0-only", "AGPL")):
         assert [f[0] for f in finder.find("Some words. " + text + " More words.")] == [licence], text
     assert finder.find("Released under the Village License.") == []
+
+
+def test_menus_and_bare_lists_are_no_prose():
+    menu = "\n".join(["Home", "Products", "About us", "Contact", "News and events", "Jobs", "Our team", "Press", "Help", "Site map"] * 2)
+    keywords = ", ".join(f"{a} {b}" for a in ("cheap", "best", "new", "used") for b in ("cars", "boats", "bikes", "vans"))
+    prose = "We sell cars, boats, bikes, vans, tents, ropes, lamps, maps, and more.\nCome and see us when you are in town, for we are open every day of the week."
+    assert not line_rules.judge(menu)[7] and not line_rules.judge(keywords)[7]
+    assert line_rules.judge(prose)[7] and line_rules.judge(prose)[5] == 0
+    assert line_rules.judge(prose + "\n" + menu.replace("\n", "\n\n"))[8] == prose + "\n" * 19
