@@ -15,10 +15,10 @@ from carestar.llm.common import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the corpus is labelled with; texts without letters go."""
+    """Documents in one of the languages that the corpus is labelled with; texts that have no n-gram in common with any go."""
     profiles = language_id.fit_profiles(docs)
     found = docs.withColumn("_found", language_id.language(profiles))
-    return found.where(found["_found.lang_pred"] != language_id.UNKNOWN).select(docs.columns)
+    return found.where((found["_found.lang_pred"] != language_id.UNKNOWN) & (found["_found.score"] > 0)).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carestar.llm import (chat_threads, jaccard_join, language_id, licence_scan, line_rules, piece_lattice, quality_votes,
                           repeated_passages, template_leaks, token_files)
 from carestar.llm.components import components
@@ -159,3 +160,10 @@ def test_menus_and_bare_lists_are_no_prose():
     assert not line_rules.judge(menu)[7] and not line_rules.judge(keywords)[7]
     assert line_rules.judge(prose)[7] and line_rules.judge(prose)[5] == 0
     assert line_rules.judge(prose + "\n" + menu.replace("\n", "\n\n"))[8] == prose + "\n" * 19
+
+
+def test_texts_in_other_languages_leave_the_corpus(spark):
+    rows = [(1, "en", "the cat and the dog are in the house"), (2, "de", "der hund und die katze sind in dem haus"),
+            (3, None, "кошка и собака живут в доме"), (4, None, "猫和狗在房子里"), (5, None, "12 !"), (6, None, "the house")]
+    texts = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, texts, "").collect()) == [1, 2, 6]
