@@ -183,6 +183,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the smallest ``doc_id`` of each group of similar texts; the others go."""
+    """``docs`` with the smallest ``doc_id`` of each group of similar texts; the others go.
+
+    Of rows with the same ``doc_id`` and text one stays, whichever comes first. Rows without ``doc_id`` all stay.
+    """
     extra = similar_groups(docs, words, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    kept = docs.join(extra, "doc_id", "left_anti")
+    # Only ids that occur again have their texts compared; stored, so that Spark knows how few they are.
+    again = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
+    if again.isEmpty():
+        return kept
+    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -167,3 +167,10 @@ def test_texts_in_other_languages_leave_the_corpus(spark):
             (3, None, "кошка и собака живут в доме"), (4, None, "猫和狗在房子里"), (5, None, "12 !"), (6, None, "the house")]
     texts = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, texts, "").collect()) == [1, 2, 6]
+
+
+def test_repeated_rows_leave_one(spark):
+    texts = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words"), (2, "a b c d e f"), (3, "u v w"), (None, "x"), (None, "x")],
+                                  "doc_id long, text string")
+    left = sorted(map(str, (tuple(r) for r in jaccard_join.one_of_each_group(texts).collect())))
+    assert left == ["(1, 'a b c d e f')", "(1, 'other words')", "(3, 'u v w')", "(None, 'x')", "(None, 'x')"]
