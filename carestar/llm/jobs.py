@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import (jaccard_join, language_id, licence_scan, line_rules, piece_lattice, quality_votes,
-                          repeated_passages, template_leaks, token_files)
+from carestar.llm import (filter_audit, jaccard_join, language_id, licence_scan, line_rules, piece_lattice, quality_votes,
+                          repeated_passages, shard_tree, template_leaks, token_files)
 from carestar.llm.common import stored
 
 
@@ -81,3 +81,13 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_lattice.encode_pieces(_read(spark, folder).select("doc_id", "text"), table)
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
                           F.sha2(piece_lattice.decoded(encoded, table), 256).alias("decoded_sha256"))
+
+
+def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document on 16 shards in two regions of two racks, and after one more shard was added."""
+    return shard_tree.placement_table(_read(spark, folder), shard_tree.even_tree(regions=2, racks=2, shards=4))
+
+
+def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order, by language."""
+    return filter_audit.audit_filters(_read(spark, folder), _read(spark, folder, "labels"))
