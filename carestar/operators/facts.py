@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carestar import schemas
 from carestar.operators.dimensions import member_lookup
 from carestar.operators.keys import dense_ids, highest_key
-from carestar.operators.scd2 import open_versions, versions_from_clean, versions_of, with_version_start
+from carestar.operators.scd2 import follow_history, open_versions, versions_from_clean, versions_of, with_version_start
 
 
 def factable(clean: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _attach_members(rows: DataFrame, hospitals: DataFrame, diseases: DataFrame,
     """Swap hospital, disease and both date values for their surrogate keys (inner joins)."""
     h = member_lookup(hospitals, "hospital_sk", "hospital_name")
     s = member_lookup(diseases, "disease_sk", "disease_name")
-    cal = dates.select("date_sk", "date_value")
+    cal = member_lookup(dates, "date_sk", "date_value")
     adm = cal.select(F.col("date_value").alias("admission_date"), F.col("date_sk").alias("admission_date_sk"))
     dis = cal.select(F.col("date_value").alias("discharge_date"), F.col("date_sk").alias("discharge_date_sk"))
     return (
@@ -42,12 +42,16 @@ def facts_for_day(clean_day: DataFrame, patients: DataFrame, hospitals: DataFram
     return _attach_members(rows, hospitals, diseases, dates).select(*schemas.FACT_VIEW.fieldNames())
 
 
-def facts_rebuilt(clean: DataFrame, patients: DataFrame, hospitals: DataFrame,
-                  diseases: DataFrame, dates: DataFrame) -> DataFrame:
-    """Facts of every batch day, each keyed by the version open on its batch day."""
-    rows = factable(with_version_start(clean)).drop("opens")
-    keyed = rows.join(patients.select("patient_id", F.col("valid_from").alias("version_from"), "patient_sk"),
-                      ["patient_id", "version_from"])
+def facts_continued(start: DataFrame, clean: DataFrame, patients: DataFrame, hospitals: DataFrame,
+                    diseases: DataFrame, dates: DataFrame) -> DataFrame:
+    """Facts of all days of the clean rows, each keyed by its patient's version after that day's load.
+
+    ``start`` is the patient dimension before those days, ``patients`` the one after them.
+    """
+    rows = factable(follow_history(start, clean)).drop("opens")
+    keys = patients.groupBy("patient_id", F.col("valid_from").alias("version_from")).agg(F.max("patient_sk").alias("patient_sk"))
+    keyed = (rows.join(keys, ["patient_id", "version_from"])
+             .withColumn("patient_sk", F.coalesce("known_sk", "patient_sk")).drop("known_sk"))
     return _attach_members(keyed, hospitals, diseases, dates).select(*schemas.FACT_VIEW.fieldNames())
 
 
@@ -69,13 +73,22 @@ def facts_with_versions(clean: DataFrame) -> DataFrame:
     return facts_natural(clean).join(versions, ["patient_id", "version_from"])
 
 
-def stored_facts(view: DataFrame, existing: DataFrame | None, now) -> DataFrame:
+def stored_facts(view: DataFrame, existing: DataFrame, now) -> DataFrame:
     """Fact table rows: ids after the highest existing id in (batch_date, patient_id) order."""
-    base = highest_key(existing, "treatment_fact_id") if existing is not None else 0
-    keyed = dense_ids(view, ["batch_date", "patient_id"], "treatment_fact_id", base=base)
+    keyed = dense_ids(view, ["batch_date", "patient_id"], "treatment_fact_id", base=highest_key(existing, "treatment_fact_id"))
     return keyed.withColumn("inserted_at", F.lit(now).cast("timestamp_ntz")).select(*schemas.FACT.fieldNames())
 
 
+def changed_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Facts that differ between two states of the fact view in anything but surrogate keys, with version and cost in each."""
+    values = F.struct("version_from", "hospital_name", "disease_name", "admission_date", "discharge_date", "treatment_cost", "stay_days")
+    key = ["patient_id", "batch_date"]
+    both = before.select(*key, values.alias("b")).join(after.select(*key, values.alias("a")), key, "full").where(~F.col("a").eqNullSafe(F.col("b")))
+    change = F.when(F.col("b").isNull(), "added").when(F.col("a").isNull(), "removed").otherwise("updated")
+    return both.select(*key, change.alias("change"), F.col("b.version_from").alias("version_before"), F.col("a.version_from").alias("version_after"),
+                       F.col("b.treatment_cost").alias("cost_before"), F.col("a.treatment_cost").alias("cost_after"))
+
+
 def average_2dp(total, count):
     """``total / count`` rounded half away from zero to two decimals, exactly.
 

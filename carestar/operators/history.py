@@ -30,6 +30,11 @@ def backfill_patient_keys(history: DataFrame) -> DataFrame:
     return backfill_keys(history, "patient_sk", order, bounded=False).select(*schemas.DIM_PATIENT.fieldNames())
 
 
+def backfill_date_keys(dates: DataFrame) -> DataFrame:
+    """Key the dates that have no key after the highest key, in date order."""
+    return backfill_keys(dates, "date_sk", ["date_value"]).select(*schemas.DIM_DATE.fieldNames())
+
+
 def dimension_max_keys(named: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Highest key per named table (0 when empty or all NULL)."""
     out = None

@@ -120,6 +120,66 @@ def versions_from_clean(clean: DataFrame, keyed: bool = True) -> DataFrame:
         *schemas.DIM_PATIENT.fieldNames())
 
 
+def follow_history(start: DataFrame, clean: DataFrame) -> DataFrame:
+    """Clean rows with the version that each belongs to when history goes on from the dimension ``start``.
+
+    Per patient, the open version is followed by the clean rows in batch order; a row opens a version
+    (``opens``) when there is none or a tracked attribute differs from the state before it. ``version_from`` is
+    that version's first day. ``known_sk`` is the key of the version from ``start`` while that one is still open.
+    """
+    seed = open_versions(start).select("patient_id", *TRACKED, F.col("valid_from").alias("_from"),
+                                       F.col("patient_sk").alias("_sk"), F.lit(True).alias("_stored"))
+    rows = clean.withColumn("_stored", F.lit(False)).unionByName(seed, allowMissingColumns=True)
+    w = Window.partitionBy("patient_id").orderBy(F.col("_stored").desc(), "batch_date")
+    opens = F.lag("_stored").over(w).isNull()
+    for c in TRACKED:
+        opens = opens | (_filled(F.col(c), c) != _filled(F.lag(c).over(w), c))
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = F.max(F.when(F.col("opens"), F.col("batch_date"))).over(so_far)
+    return (rows.withColumn("opens", opens & ~F.col("_stored"))
+            .withColumns({"_opened": opened, "_from": F.max("_from").over(so_far), "_sk": F.max("_sk").over(so_far)})
+            .where(~F.col("_stored"))
+            .withColumns({"version_from": F.coalesce("_opened", "_from"), "known_sk": F.when(F.col("_opened").isNull(), F.col("_sk"))})
+            .drop("_stored", "_opened", "_from", "_sk"))
+
+
+def continue_history(history: DataFrame, clean: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Carry a patient dimension through every day of the clean rows, in one pass.
+
+    Equals applying the days one by one. On a patient's first change all their current rows expire on that day.
+    New versions get keys after the highest one in ``history`` and ``known``, by first day and patient. A version
+    that ``known`` (an earlier state of the dimension) has for the same patient and day takes its key from there.
+    """
+    opening = follow_history(history, clean).where(F.col("opens"))
+    following = Window.partitionBy("patient_id").orderBy("batch_date")
+    new = opening.select(
+        "patient_id", *TRACKED, F.col("batch_date").alias("valid_from"),
+        F.coalesce(F.lead("batch_date").over(following), F.lit(OPEN_END)).alias("valid_to"),
+    ).withColumn("is_current", F.col("valid_to") == F.lit(OPEN_END))
+    kept = history.join(new.groupBy("patient_id").agg(F.min("valid_from").alias("_changed_on")), "patient_id", "left")
+    expire = F.col("is_current") & F.col("_changed_on").isNotNull()
+    kept = kept.withColumns({
+        "valid_to": F.when(expire, F.col("_changed_on")).otherwise(F.col("valid_to")),
+        "is_current": F.when(expire, F.lit(False)).otherwise(F.col("is_current")),
+    })
+    columns, base = schemas.DIM_PATIENT.fieldNames(), highest_key(history, "patient_sk")
+    out = kept.select(*columns)
+    if known is not None:
+        base = max(base, highest_key(known, "patient_sk"))
+        keys = known.groupBy("patient_id", "valid_from").agg(F.max("patient_sk").alias("patient_sk"))
+        new = new.join(keys, ["patient_id", "valid_from"], "left")
+        out = out.unionByName(new.where(F.col("patient_sk").isNotNull()).select(*columns))
+        new = new.where(F.col("patient_sk").isNull()).drop("patient_sk")
+    return out.unionByName(dense_ids(new, ["valid_from", "patient_id"], "patient_sk", base=base).select(*columns))
+
+
+def rewound(dim: DataFrame, day) -> DataFrame:
+    """The dimension as it stood before batch day ``day``: later versions go, those that ended since are open again."""
+    open_then = F.col("valid_to") >= F.lit(day)
+    return dim.where(F.col("valid_from") < F.lit(day)).withColumns({
+        "valid_to": F.when(open_then, F.lit(OPEN_END)).otherwise(F.col("valid_to")), "is_current": open_then})
+
+
 def in_effect(versions: DataFrame, t) -> DataFrame:
     """Versions in effect on date ``t`` (valid_from <= t < valid_to); zero-length ones never are."""
     t = F.lit(dt.date.fromisoformat(t) if isinstance(t, str) else t)

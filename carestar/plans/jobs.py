@@ -23,12 +23,13 @@ from carestar.operators.cleaning import dedup_latest, rejected_rows, silver_rows
 from carestar.operators.dimensions import merge_dates, merge_members, role_dates
 from carestar.operators.facts import (
     daily_summary as summarize,
+    changed_facts,
     facts_natural,
     summary_alert as alert,
     summary_upsert as upsert,
 )
 from carestar.operators.keys import dense_ids
-from carestar.operators.scd2 import apply_day, detect_changes as changes, in_effect
+from carestar.operators.scd2 import apply_day, continue_history, detect_changes as changes, in_effect
 from carestar.plans import batches, stages
 from carestar.sources.feed import evolve_schema as evolve, extract, on_day, read_lines, read_manifest, read_table
 from carestar.sources.tables import Warehouse
@@ -39,11 +40,11 @@ from carestar.sources.tables import Warehouse
 
 def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
     """A fresh warehouse folder for one run over ``source_dir`` (or the given ``root``)."""
-    if root is None:
-        base = spark.conf.get("carestar.warehouse.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-        digest = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-        root = f"{base.rstrip('/')}/carestar/{digest}/{uuid.uuid4().hex[:12]}"
-    return Warehouse(spark, root)
+    if root is not None:
+        return Warehouse(spark, root)
+    base = spark.conf.get("carestar.warehouse.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    digest = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return Warehouse(spark, f"{base.rstrip('/')}/carestar/{digest}/{uuid.uuid4().hex[:12]}", new=True)
 
 
 def newest_day(spark: SparkSession, source_dir: str) -> dt.date:
@@ -97,7 +98,7 @@ def bronze_load(spark: SparkSession, source_dir: str, d=None, root: str | None =
     d = _day_or_newest(spark, source_dir, d)
     wh = warehouse_for(spark, source_dir, root)
     stages.bronze_stage(wh, read_lines(spark, source_dir), read_manifest(spark, source_dir), d)
-    return on_day(stages.read(wh, stages.RAW), d).select(*schemas.RAW.fieldNames())
+    return stages.read(wh, stages.RAW, [d])
 
 
 def silver_clean(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
@@ -106,7 +107,7 @@ def silver_clean(spark: SparkSession, source_dir: str, d=None, root: str | None
     wh = warehouse_for(spark, source_dir, root)
     stages.bronze_stage(wh, read_lines(spark, source_dir), read_manifest(spark, source_dir), d)
     stages.silver_stage(wh, d)
-    return on_day(stages.read(wh, stages.CLEAN), d).select(*schemas.CLEAN.fieldNames())
+    return stages.read(wh, stages.CLEAN, [d])
 
 
 def csv_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -205,7 +206,7 @@ def quarantine_rejects(spark: SparkSession, source_dir: str, root: str | None =
     quarantine = rejected.unionByName(rejected_rows(raw))
     wh = warehouse_for(spark, source_dir, root)
     wh.write_partitioned(quarantine, "quarantine")
-    return spark.read.parquet(wh.path("quarantine")).select("source_seq", "source_file", "batch_date", "reason")
+    return wh.read("quarantine", quarantine.schema).select("source_seq", "source_file", "batch_date", "reason")
 
 
 # ---------------------------------------------------------------- feed checks
@@ -334,7 +335,7 @@ def scd2_continue_history(spark: SparkSession, source_dir: str, root: str | None
     """The legacy patient dimension carried through every batch day, written to the warehouse."""
     hist = history.backfill_patient_keys(read_table(spark, source_dir, "patient_history"))
     wh = warehouse_for(spark, source_dir, root)
-    wh.replace_table(batches.continue_history(hist, clean_of(spark, source_dir)), stages.DIM_PATIENT)
+    wh.replace_table(continue_history(hist, clean_of(spark, source_dir)), stages.DIM_PATIENT)
     return stages.read(wh, stages.DIM_PATIENT)
 
 
@@ -345,16 +346,18 @@ def fact_star_join(spark: SparkSession, source_dir: str, d=None, root: str | Non
 
     d = _day_or_newest(spark, source_dir, d)
     wh = warehouse_for(spark, source_dir, root)
-    clean_day = clean_of(spark, source_dir, d)
-    hist = history.backfill_patient_keys(read_table(spark, source_dir, "patient_history"))
-    patients = apply_day(hist, clean_day, d)
-    view = facts_for_day(clean_day, patients, dim_hospital_merge(spark, source_dir),
-                         dim_disease_merge(spark, source_dir), dim_date_merge(spark, source_dir))
-    cols = ["patient_sk", "hospital_sk", "disease_sk", "admission_date_sk", "discharge_date_sk",
-            "patient_id", "treatment_cost", "stay_days", "batch_date"]
-    wh.replace_day(view.select(*cols), "fact_star", d)
-    stored = spark.read.parquet(wh.path("fact_star")).where(F.col("batch_date") == F.lit(d))
-    return stored.select(*cols)
+    wh.write_partitioned(clean_of(spark, source_dir), stages.CLEAN)
+    clean, clean_day = stages.read(wh, stages.CLEAN), stages.read(wh, stages.CLEAN, [d])
+    hosp, dis, hist = _legacy(spark, source_dir)
+    patients = apply_day(history.backfill_patient_keys(hist), clean_day, d)
+    hospitals = merge_members(history.backfill_member_keys(hosp, "hospital_sk", "hospital_name"),
+                              clean.select(F.col("hospital").alias("hospital_name")), "hospital_sk", "hospital_name")
+    diseases = merge_members(history.backfill_member_keys(dis, "disease_sk", "disease_name"),
+                             clean.select(F.col("disease").alias("disease_name")), "disease_sk", "disease_name")
+    view = facts_for_day(clean_day, patients, hospitals, diseases, merge_dates(spark.createDataFrame([], schemas.DIM_DATE), clean)).select(
+        "patient_sk", "hospital_sk", "disease_sk", "admission_date_sk", "discharge_date_sk", "patient_id", "treatment_cost", "stay_days", "batch_date")
+    wh.replace_day(view, "fact_star", d)
+    return wh.read("fact_star", view.schema)
 
 
 def fact_asof_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -414,7 +417,30 @@ def gold_build(spark: SparkSession, source_dir: str, d=None, root: str | None =
     stages.bronze_stage(wh, lines, manifest, d)
     stages.silver_stage(wh, d)
     stages.gold_stage(wh, d)
-    return on_day(batches.stored_view(wh), d)
+    return batches.stored_view(wh, [d])
+
+
+def gold_takeover(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load every batch day on top of the star schema that earlier loads left; return the facts with their keys.
+
+    Stored members and versions keep their keys, and those without one get one before any day is loaded.
+    """
+    hosp, dis, hist = _legacy(spark, source_dir)
+    wh = warehouse_for(spark, source_dir, root)
+    batches.adopt_star(wh, hist, hosp, dis, read_table(spark, source_dir, "summary_history"))
+    batches.run_batches(wh, read_lines(spark, source_dir), read_manifest(spark, source_dir))
+    return batches.facts_by_clean_row(wh)
+
+
+def apply_corrections(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load all files but the corrections, then the corrections on top; return the facts that they changed."""
+    lines, manifest = read_lines(spark, source_dir), read_manifest(spark, source_dir)
+    wh = warehouse_for(spark, source_dir, root)
+    regular = ~F.col("source_file").endswith("_correction.csv")
+    batches.run_batches(wh, lines.where(regular), manifest.where(regular))
+    before = batches.stored_view(wh)
+    batches.run_batches(wh, lines, manifest)
+    return changed_facts(before, batches.stored_view(wh))
 
 
 def rerun_batch(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:

@@ -13,11 +13,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.operators.cleaning import rejected_rows, silver_rows, with_record_hash
-from carestar.operators.dimensions import merge_dates, merge_members
-from carestar.operators.facts import daily_summary, facts_for_day, stored_facts, summary_upsert
-from carestar.operators.keys import backfill_keys
-from carestar.operators.scd2 import apply_day
-from carestar.sources.feed import extract, on_day
+from carestar.sources.feed import extract
 from carestar.sources.tables import Warehouse, as_date
 
 RAW = "raw"
@@ -49,8 +45,8 @@ class StaleRunDate(ValueError):
     """Raised when gold is asked to load a day older than the newest loaded day."""
 
 
-def read(wh: Warehouse, name: str) -> DataFrame:
-    return wh.read(name, TABLE_SCHEMAS[name])
+def read(wh: Warehouse, name: str, days=None) -> DataFrame:
+    return wh.read(name, TABLE_SCHEMAS[name], days)
 
 
 def now_ntz() -> dt.datetime:
@@ -64,34 +60,32 @@ def raw_rows(rows: DataFrame, now) -> DataFrame:
 
 
 def bronze_stage(wh: Warehouse, lines: DataFrame, manifest: DataFrame, d, now=None) -> int:
-    """Land day ``d``: replace its raw partition and its header quarantine; return rows landed.
+    """Land day ``d``: replace its raw rows and its header quarantine; return rows landed.
 
-    Input without loadable rows never replaces the raw partition, so an earlier load of the day
+    Input without loadable rows never replaces the raw rows, so an earlier load of the day
     survives; input without any line changes nothing at all.
     """
-    now = now or now_ntz()
+    d, now = as_date(d), now or now_ntz()
     rows, rejected = extract(lines, manifest, d)
     no_rows = rows.isEmpty()
     if no_rows and rejected.isEmpty():
         return 0
-    wh.replace_day(rejected, RAW_REJECTS, d)
-    if no_rows:
-        return 0
-    wh.replace_day(raw_rows(rows, now), RAW, d)
-    return wh.rows_on_day(RAW, d)
+    with wh.published_together():
+        wh.replace_day(rejected, RAW_REJECTS, d)
+        return 0 if no_rows else wh.replace_day(raw_rows(rows, now), RAW, d)
 
 
 def silver_stage(wh: Warehouse, d) -> int:
-    """Clean day ``d`` from its raw partition; an empty result clears the day. Returns rows written."""
-    raw = on_day(read(wh, RAW), as_date(d))
-    wh.replace_day(silver_rows(raw), CLEAN, d)
-    wh.replace_day(rejected_rows(raw), CLEAN_REJECTS, d)
-    return wh.rows_on_day(CLEAN, d)
+    """Clean day ``d`` from its raw rows; an empty result clears the day. Returns rows written."""
+    d = as_date(d)
+    raw = read(wh, RAW, [d])
+    with wh.published_together():
+        wh.replace_day(rejected_rows(raw), CLEAN_REJECTS, d)
+        return wh.replace_day(silver_rows(raw), CLEAN, d)
 
 
 def newest_loaded_day(wh: Warehouse):
-    row = read(wh, SUMMARY).agg(F.max("report_date")).first()
-    return row[0] if row else None
+    return max(wh.parts(FACT), default=None)
 
 
 def reject_stale_day(wh: Warehouse, d) -> None:
@@ -102,29 +96,15 @@ def reject_stale_day(wh: Warehouse, d) -> None:
 
 
 def gold_stage(wh: Warehouse, d, now=None) -> DataFrame:
-    """Model day ``d``: merge members, apply the patient history, replace the day's facts and
-    upsert its summary row. Returns the day's facts as stored.
+    """Model day ``d``: repair missing keys, merge members, carry the patient history on, replace the day's
+    facts and upsert its summary row. Returns the day's facts as stored.
 
     Days must be loaded in order: a day older than the newest loaded one is rejected before
     anything changes (rebuild gold instead). The newest day itself may be rerun.
     """
-    now = now or now_ntz()
+    from carestar.plans.updates import update_gold
+
     d = as_date(d)
     reject_stale_day(wh, d)
-    clean_day = on_day(read(wh, CLEAN), d).persist()
-    hospitals = wh.replace_table(
-        merge_members(backfill_keys(read(wh, DIM_HOSPITAL), "hospital_sk", ["hospital_name"]), clean_day.select(F.col("hospital").alias("hospital_name")),
-                      "hospital_sk", "hospital_name"), DIM_HOSPITAL)
-    diseases = wh.replace_table(
-        merge_members(backfill_keys(read(wh, DIM_DISEASE), "disease_sk", ["disease_name"]), clean_day.select(F.col("disease").alias("disease_name")),
-                      "disease_sk", "disease_name"), DIM_DISEASE)
-    dates = wh.replace_table(merge_dates(read(wh, DIM_DATE), clean_day), DIM_DATE)
-    patients = wh.replace_table(apply_day(read(wh, DIM_PATIENT), clean_day, d), DIM_PATIENT)
-    view = facts_for_day(clean_day, patients, hospitals, diseases, dates)
-    others = read(wh, FACT).where(F.col("batch_date") != F.lit(d))
-    wh.replace_day(stored_facts(view, others, now), FACT, d)
-    day = clean_day.sparkSession.createDataFrame([(d,)], "batch_date date")
-    summary = summary_upsert(read(wh, SUMMARY), daily_summary(view, day), now)
-    wh.replace_table(summary, SUMMARY)
-    clean_day.unpersist()
-    return on_day(read(wh, FACT), d)
+    update_gold(wh, [d], now=now)
+    return read(wh, FACT, [d])

@@ -26,7 +26,7 @@ from carestar.operators.cleaning import typed_columns, with_record_hash
 from carestar.operators.facts import daily_summary, factable
 from carestar.session import ensure_checkpoint_dir
 from carestar.sources.feed import header_flags
-from carestar.sources.tables import read_table, write_version
+from carestar.sources.tables import Warehouse
 
 SUMMARY_ROW = schemas._fields("report_date date, total_rows_processed bigint, total_treatment_cost decimal(18,2), "
                            "avg_stay_days decimal(18,2), unique_patients bigint")
@@ -77,19 +77,6 @@ def land(spark: SparkSession, landing: str, manifest: DataFrame, out: str, check
     _run(q2)
 
 
-def _replace_days(batch: DataFrame, path: str, days: list) -> None:
-    """Replace the given day partitions of a table with ``batch`` rows; days left without rows
-    are cleared too."""
-    staged = batch.checkpoint(eager=True)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date")
-     .parquet(path))
-    written = {r[0] for r in staged.select("batch_date").distinct().collect()}
-    for d in days:
-        if d not in written:
-            staged.where(F.lit(False)).drop("batch_date").write.mode("overwrite").parquet(
-                f"{path}/batch_date={d.isoformat()}")
-
-
 def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out: str, checkpoints: str,
                    files_per_trigger: int = 50) -> None:
     """Keep the clean table and the daily summary current as files arrive.
@@ -105,7 +92,7 @@ def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out:
     payload = [c for c in schemas.CLEAN.fieldNames() if c not in ("patient_id", "batch_date", "stay_days")]
     best = typed.groupBy("patient_id", "batch_date").agg(
         F.max(F.struct("received_at", "source_seq", *payload)).alias("w"))
-    clean_path, summary_path = f"{out}/clean", f"{out}/daily_summary"
+    wh = Warehouse(spark, out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = batch.select("patient_id", "batch_date", "w.*").drop("received_at", "source_seq")
@@ -115,17 +102,17 @@ def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out:
         valid = winners.where(F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull()
                               & F.col("discharge_date").isNotNull()).withColumn(
             "stay_days", stay_days("admission_date", "discharge_date")).select(*schemas.CLEAN.fieldNames())
-        current = read_table(spark, clean_path, schemas.CLEAN).where(F.col("batch_date").isin(days))
+        current = wh.read("clean", schemas.CLEAN, days)
         keys = winners.select("patient_id", "batch_date")
         kept = current.join(keys, [current.patient_id.eqNullSafe(keys.patient_id),
                                    current.batch_date == keys.batch_date], "left_anti")
-        _replace_days(kept.unionByName(valid), clean_path, days)
-        changed = read_table(spark, clean_path, schemas.CLEAN).where(F.col("batch_date").isin(days))
-        upsert_summary(spark, changed, spark.createDataFrame([(d,) for d in days], "batch_date date"), summary_path)
+        with wh.published_together():
+            wh.replace_days(kept.unionByName(valid), "clean", days)
+            upsert_summary(wh, wh.read("clean", schemas.CLEAN, days), spark.createDataFrame([(d,) for d in days], "batch_date date"))
 
     def open_days(batch: DataFrame, batch_id: int) -> None:
-        known = read_table(spark, summary_path, SUMMARY_ROW).select(F.col("report_date").alias("batch_date"))
-        upsert_summary(spark, spark.createDataFrame([], schemas.CLEAN), batch.join(known, "batch_date", "left_anti"), summary_path)
+        known = wh.read("daily_summary", SUMMARY_ROW).select(F.col("report_date").alias("batch_date"))
+        upsert_summary(wh, spark.createDataFrame([], schemas.CLEAN), batch.join(known, "batch_date", "left_anti"))
 
     q0 = (days_seen.writeStream.outputMode("append").foreachBatch(open_days)
           .option("checkpointLocation", f"{checkpoints}/days").trigger(availableNow=True).start())
@@ -135,18 +122,17 @@ def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out:
     _run(q)
 
 
-def upsert_summary(spark: SparkSession, clean: DataFrame, days: DataFrame, path: str) -> None:
+def upsert_summary(wh: Warehouse, clean: DataFrame, days: DataFrame) -> None:
     """Replace the summary rows of ``days`` with those of their ``clean`` rows, zeros for a day without any."""
     named = factable(clean).withColumnsRenamed({"hospital": "hospital_name", "disease": "disease_name"})
-    _upsert_table(spark, path, ["report_date"], SUMMARY_ROW)(daily_summary(named, days), 0)
+    _upsert_table(wh, "daily_summary", ["report_date"], SUMMARY_ROW)(daily_summary(named, days), 0)
 
 
-def _upsert_table(spark: SparkSession, path: str, keys: list[str], schema):
+def _upsert_table(wh: Warehouse, name: str, keys: list[str], schema):
     """A function that replaces the rows of a small table whose keys a micro-batch holds."""
     def fn(batch: DataFrame, batch_id: int) -> None:
-        current = read_table(spark, path, schema)
-        merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*schema.fieldNames()))
-        write_version(merged, path)
+        current = wh.read(name, schema)
+        wh.replace_table(current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*schema.fieldNames())), name)
     return fn
 
 
@@ -159,7 +145,7 @@ def late_lines(spark: SparkSession, landing: str, out: str, checkpoints: str, de
     late = F.col("received_at") > deadline
     agg = lines.groupBy("batch_date").agg(
         F.count_if(~late).alias("on_time"), F.count_if(late).alias("late"), F.max("received_at").alias("last_arrival"))
-    q = (agg.writeStream.outputMode("update").foreachBatch(_upsert_table(spark, f"{out}/late_lines", ["batch_date"], LATE_LINES))
+    q = (agg.writeStream.outputMode("update").foreachBatch(_upsert_table(Warehouse(spark, out), "late_lines", ["batch_date"], LATE_LINES))
          .option("checkpointLocation", f"{checkpoints}/late_lines").trigger(availableNow=True).start())
     _run(q)
 
@@ -178,6 +164,6 @@ def hourly_arrivals(spark: SparkSession, landing: str, out: str, checkpoints: st
         F.size(F.collect_set("batch_date")).cast("bigint").alias("batch_days"))
     agg = agg.select(F.col("window.start").alias("window_start"), "lines", "files", "batch_days")
     q = (agg.writeStream.outputMode("update")
-         .foreachBatch(_upsert_table(spark, f"{out}/hourly_arrivals", ["window_start"], HOURLY_ARRIVALS))
+         .foreachBatch(_upsert_table(Warehouse(spark, out), "hourly_arrivals", ["window_start"], HOURLY_ARRIVALS))
          .option("checkpointLocation", f"{checkpoints}/hourly_arrivals").trigger(availableNow=True).start())
     _run(q)

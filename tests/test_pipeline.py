@@ -150,7 +150,7 @@ def test_rerun_compare_reports_no_change(spark, warehouse):
 def test_continued_history_equals_day_by_day_apply(spark):
     from carestar.operators.cleaning import silver_rows
     from carestar.operators.history import backfill_patient_keys
-    from carestar.operators.scd2 import apply_day
+    from carestar.operators.scd2 import apply_day, continue_history
     from carestar.plans.stages import raw_rows
     from carestar.sources.feed import extract
 
@@ -168,7 +168,7 @@ def test_continued_history_equals_day_by_day_apply(spark):
     rows, _ = extract(lines, manifest)
     clean = silver_rows(raw_rows(rows, dt.datetime(2024, 1, 3))).persist()
     start = backfill_patient_keys(history).persist()
-    one_pass = batches.continue_history(start, clean)
+    one_pass = continue_history(start, clean)
     step = start
     for d in (D1, D2):
         step = apply_day(step, clean.where(F.col("batch_date") == d), d).checkpoint()
