@@ -1,4 +1,4 @@
-"""Sketch-based and exact-by-refinement statistics that stay distributed at any group size."""
+"""Sketch-based statistics, and exact quantiles from counts per distinct value."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from carestar.functions import month_start, null_token, whole_number
 
-ACCURACY = 100_000
-
 
 def distinct_patients(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct patients per hospital and admission month."""
@@ -38,37 +36,14 @@ def frequent_patients(lines: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("lines_est") > F.lit(total * share))
 
 
-def nearest_rank_value(df: DataFrame, group: str, value: str, q: float,
-                       accuracy: int = ACCURACY) -> DataFrame:
+def nearest_rank_value(df: DataFrame, group: str, value: str, q: float) -> DataFrame:
     """Exact nearest-rank ``q`` quantile per group: the value at position ceil(q * n) of the
     group's ``n`` values sorted ascending. Returns ``group``, ``value`` per group.
 
-    A quantile sketch brackets the target position; rows below the bracket are only counted and
-    rows inside it are ranked exactly, so no task ever sorts a whole group. Groups whose target
-    falls outside the sketched bracket (the sketch's error bound failed) are ranked in full, so
-    the result is always exact.
+    Rows are first counted per distinct value, which happens before the shuffle; the quantile is the first
+    value whose running count reaches the position.
     """
-    delta = 4.0 / accuracy
-    lo_q, hi_q = max(q - delta, 0.0), min(q + delta, 1.0)
-    bounds = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, [lo_q, hi_q], accuracy).alias("_b"),
-    ).select(group, "n", F.ceil(F.col("n") * F.lit(q)).cast("bigint").alias("_k"),
-             F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    return _exact_in_bracket(df, group, value, bounds)
-
-
-def _exact_in_bracket(df: DataFrame, group: str, value: str, bounds: DataFrame) -> DataFrame:
-    j = df.select(group, value).join(bounds, group)
-    below = j.groupBy(group).agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"),
-                                 F.count_if((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi"))).alias("_inside"))
-    b = bounds.join(below, group)
-    ok = b.where((F.col("_k") > F.col("_below")) & (F.col("_k") <= F.col("_below") + F.col("_inside")))
-    bad = b.join(ok.select(group), group, "left_anti")
-    inside = df.select(group, value).join(ok, group).where(
-        (F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    w = Window.partitionBy(group).orderBy(value)
-    hit = inside.withColumn("_pos", F.col("_below") + F.row_number().over(w)).where(F.col("_pos") == F.col("_k"))
-    full = df.select(group, value).join(bad.select(group, "_k"), group)
-    hit_full = full.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") == F.col("_k"))
-    return hit.select(group, value).unionByName(hit_full.select(group, value))
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumns({"_upto": F.sum("n").over(Window.partitionBy(group).orderBy(value)),
+                                 "_all": F.sum("n").over(Window.partitionBy(group))})
+    return ranked.where(F.col("_upto") >= F.ceil(F.col("_all") * F.lit(q))).groupBy(group).agg(F.min(value).alias(value))

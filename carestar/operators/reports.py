@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestar.functions import month_start
+from carestar import schemas
+from carestar.functions import canonical_name, month_start
 from carestar.operators.facts import average_2dp
 
 
@@ -163,3 +164,32 @@ def cost_outliers(facts: DataFrame, q: float = 0.99) -> DataFrame:
     return priced.join(threshold, "disease_name").where(F.col("treatment_cost") > F.col("threshold")).select(
         "patient_id", "batch_date", "disease_name", "treatment_cost",
         F.col("threshold").cast("decimal(18,2)").alias("threshold"))
+
+
+def case_mix(facts: DataFrame) -> DataFrame:
+    """Per hospital, actual stays and costs divided by what the mix of diseases and age bands leads one to expect.
+
+    A fact's expected values are the means over all facts of its disease and age band (``age_band``). Facts are
+    summed per hospital, disease and band first, so only those sums are joined. Facts without a cost or with a negative stay are left out.
+    """
+    cells = facts.where(F.col("treatment_cost").isNotNull() & (F.col("stay_days") >= 0)).groupBy("hospital_name", "disease_name", "age_band").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stay_days").cast("double").alias("stay"), F.sum("treatment_cost").cast("double").alias("cost"))
+    alike = Window.partitionBy("disease_name", "age_band")
+    expected = {f"{c}_expected": F.col("n") * F.sum(c).over(alike) / F.sum("n").over(alike) for c in ("stay", "cost")}
+    ratio = lambda c: F.try_divide(F.sum(c), F.sum(f"{c}_expected"))
+    return cells.withColumns(expected).groupBy("hospital_name").agg(
+        F.sum("n").alias("encounters"), ratio("stay").alias("stay_ratio"), ratio("cost").alias("cost_ratio"))
+
+
+def overlapping_stays(facts: DataFrame) -> DataFrame:
+    """Pairs of a patient's stays that cover at least one common night, with the number of common nights.
+
+    Placeholder patients are left out. A stay covers the nights from admission up to the day before discharge.
+    """
+    stays = facts.where((F.col("patient_id") != schemas.PLACEHOLDER_PATIENT_ID) & (F.col("admission_date") < F.col("discharge_date"))).select(
+        "patient_id", "batch_date", "admission_date", "discharge_date", canonical_name("hospital_name").alias("hospital"))
+    a, b = stays.alias("a"), stays.alias("b")
+    common = F.datediff(F.least("a.discharge_date", "b.discharge_date"), F.greatest("a.admission_date", "b.admission_date"))
+    return a.join(b, (F.col("a.patient_id") == F.col("b.patient_id")) & (F.col("a.batch_date") < F.col("b.batch_date")) & (common > 0)).select(
+        "a.patient_id", F.col("a.batch_date").alias("first_batch"), F.col("b.batch_date").alias("second_batch"),
+        common.cast("bigint").alias("nights"), (F.col("a.hospital") == F.col("b.hospital")).alias("same_hospital"))

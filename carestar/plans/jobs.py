@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions import normalize_gender, null_token, parse_date, record_hash, stay_days, trim_spaces, whole_number
-from carestar.operators import approx, episodes, history, quality, reports
+from carestar.operators import approx, episodes, history, quality, reports, revisions, sharing
 from carestar.operators.cleaning import dedup_latest, rejected_rows, silver_rows, with_record_hash
 from carestar.operators.dimensions import merge_dates, merge_members, role_dates
 from carestar.operators.facts import (
@@ -339,6 +340,14 @@ def scd2_continue_history(spark: SparkSession, source_dir: str, root: str | None
     return stages.read(wh, stages.DIM_PATIENT)
 
 
+def dimension_history_rebuild(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The patient dimension rebuilt in one pass from the existing history and every clean day, as a new version of the table."""
+    wh = warehouse_for(spark, source_dir, root)
+    wh.replace_table(read_table(spark, source_dir, "patient_history"), stages.DIM_PATIENT)
+    stored = history.backfill_patient_keys(stages.read(wh, stages.DIM_PATIENT))
+    return wh.replace_table(continue_history(stored, clean_of(spark, source_dir)), stages.DIM_PATIENT)
+
+
 def fact_star_join(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
     """One day's facts against the legacy dimensions after merging the clean data; the day's
     fact partition is replaced and read back."""
@@ -468,6 +477,11 @@ def summary_alert(spark: SparkSession, source_dir: str, d=None) -> DataFrame:
     return alert(daily_summary(spark, source_dir), d)
 
 
+def summary_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every batch day's summary after each arrival of its files."""
+    return revisions.summary_revisions(raw_of(spark, source_dir))
+
+
 def distinct_members(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = clean_of(spark, source_dir)
     return clean.groupBy("patient_id", "patient_name", "age", "gender").agg(
@@ -545,6 +559,31 @@ def approx_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.cost_quantiles(facts_of(spark, source_dir))
 
 
+def hospital_case_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays and costs of each hospital against those expected from its diseases and ages."""
+    return reports.case_mix(facts_of(spark, source_dir).withColumn("age_band", sharing.age_band()))
+
+
+def overlapping_stays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays of one patient that overlap."""
+    return reports.overlapping_stays(facts_of(spark, source_dir))
+
+
+def shared_extract(spark: SparkSession, source_dir: str, k: int = 5, secret: str | None = None, root: str | None = None) -> DataFrame:
+    """Write the facts that may leave the organisation, and how many were left out; return the extract.
+
+    The same ``secret`` gives a person the same pseudonym in every extract. Without one a fresh secret is drawn and
+    forgotten, so that nobody can link the extract to patients or to other extracts.
+    """
+    wh = warehouse_for(spark, source_dir, root)
+    grouped = wh.replace_table(sharing.grouped_for_sharing(facts_of(spark, source_dir)), "sharing/input")
+    sizes = wh.replace_table(sharing.group_sizes(grouped), "sharing/groups")
+    extract_rows = wh.replace_table(sharing.shareable(grouped, sizes, secret or secrets.token_hex(32), k), "sharing/extract")
+    kept, left_out = F.sum(F.when(F.col("patients") >= k, F.col("facts")).otherwise(0)), F.sum(F.when(F.col("patients") < k, F.col("facts")).otherwise(0))
+    wh.replace_table(sizes.agg(kept.alias("facts_kept"), left_out.alias("facts_left_out")), "sharing/report")
+    return extract_rows
+
+
 def readmissions_30d(spark: SparkSession, source_dir: str) -> DataFrame:
     return episodes.readmissions(clean_of(spark, source_dir))
 

@@ -581,7 +581,38 @@ JOIN cal a ON a.date_value = c.admission_date
 JOIN cal b ON b.date_value = c.discharge_date""")
 
 # Queries with a stated answer, by name.
+SUMMARY_REVISIONS_SQL = with_feed(f"""
+WITH arrivals AS (SELECT DISTINCT batch_date, received_at AS upto FROM typed),
+seen AS (SELECT a.upto, t.*, row_number() OVER (PARTITION BY a.batch_date, a.upto, t.patient_id ORDER BY t.received_at DESC, t.source_seq DESC) AS rn
+         FROM arrivals a JOIN typed t ON t.batch_date = a.batch_date AND t.received_at <= a.upto),
+kept AS (SELECT *, date_diff('day', admission_date, discharge_date) AS stay FROM seen
+         WHERE rn = 1 AND patient_id IS NOT NULL AND admission_date IS NOT NULL AND discharge_date IS NOT NULL AND hospital IS NOT NULL AND disease IS NOT NULL),
+totals AS (SELECT a.batch_date, a.upto, count(k.patient_id) AS n, coalesce(sum(k.treatment_cost), 0)::DECIMAL(18,2) AS cost, coalesce(sum(k.stay), 0) AS stay
+           FROM arrivals a LEFT JOIN kept k ON k.batch_date = a.batch_date AND k.upto = a.upto GROUP BY 1, 2)
+SELECT batch_date AS report_date, row_number() OVER w AS revision, upto AS received_at, n::BIGINT AS total_rows_processed, cost AS total_treatment_cost,
+       {_avg2('stay', 'n')} AS avg_stay_days, n::BIGINT AS unique_patients, (cost - lag(cost) OVER w)::DECIMAL(18,2) AS cost_change
+FROM totals WINDOW w AS (PARTITION BY batch_date ORDER BY upto)""")
+
+_AGE_BAND = "CASE WHEN c.age >= 0 THEN least(c.age - c.age % 10, 90) END"
+
+HOSPITAL_CASE_MIX_SQL = with_feed(f"""
+WITH f AS (SELECT f.*, {_AGE_BAND} AS band FROM facts f JOIN clean c USING (patient_id, batch_date)
+           WHERE f.treatment_cost IS NOT NULL AND f.stay_days >= 0),
+e AS (SELECT *, avg(stay_days::DOUBLE) OVER w AS stay, avg(treatment_cost::DOUBLE) OVER w AS cost FROM f WINDOW w AS (PARTITION BY disease_name, band))
+SELECT hospital_name, count(*)::BIGINT AS encounters, sum(stay_days)::DOUBLE / nullif(sum(stay), 0) AS stay_ratio,
+       sum(treatment_cost)::DOUBLE / nullif(sum(cost), 0) AS cost_ratio FROM e GROUP BY 1""")
+
+OVERLAPPING_STAYS_SQL = with_feed("""
+WITH nights AS (SELECT patient_id, batch_date, lower(regexp_replace(hospital_name, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')) AS hospital,
+                       unnest(generate_series(admission_date, discharge_date - 1, INTERVAL 1 DAY)) AS night
+                FROM facts WHERE patient_id <> 999999 AND admission_date < discharge_date)
+SELECT a.patient_id, a.batch_date AS first_batch, b.batch_date AS second_batch, count(*)::BIGINT AS nights, any_value(a.hospital = b.hospital) AS same_hospital
+FROM nights a JOIN nights b ON a.patient_id = b.patient_id AND a.night = b.night AND a.batch_date < b.batch_date GROUP BY 1, 2, 3""")
+
 ORACLES = {
+    "summary_revisions": SUMMARY_REVISIONS_SQL,
+    "hospital_case_mix": HOSPITAL_CASE_MIX_SQL,
+    "overlapping_stays": OVERLAPPING_STAYS_SQL,
     "extract_batch": EXTRACT_BATCH_SQL,
     "silver_clean": SILVER_CLEAN_SQL,
     "record_hash": RECORD_HASH_SQL,

@@ -10,6 +10,9 @@ from tests.conftest import assert_same_rows, data_dir, duck
 
 # Job behind each reference statement.
 JOBS = {
+    "summary_revisions": jobs.summary_revisions,
+    "hospital_case_mix": jobs.hospital_case_mix,
+    "overlapping_stays": jobs.overlapping_stays,
     "extract_batch": jobs.extract_batch,
     "silver_clean": lambda s, d: jobs.clean_of(s, d, jobs.newest_day(s, d)),
     "record_hash": jobs.record_hashes,
