@@ -6,12 +6,12 @@ The sets form a metric space, which is split into regions around pivots:
    The shingle universe is therefore cut into more slices than two similar sets can differ in; similar
    sets agree on one slice at least. Texts that agree on a slice form a region, its smallest id is the
    pivot, and a text belongs to the region of every pivot it meets that way.
-   Similar sets agree on many slices, so a text that shares fewer with others than a partner would leaves.
-2. Each text is compared with its pivots. Those within the distance are linked to the pivot, hence to
-   each other's group, and need no comparison among themselves.
-3. A region whose texts are not all in one group by then is joined again, as seen from the pivot: only the shingles
-   in which a text differs from it count. By the triangle inequality a text outside and a partner must
-   share about half of those, so the rarest few of them lead to every pair that is left.
+2. A text that shares enough keys with a pivot is compared with it. Those within the distance are linked to the
+   pivot, hence to each other's group, and need no comparison among themselves.
+3. Regions that still hold texts of different groups stay open, as far as these texts share enough keys with other
+   groups. They are joined again, as seen from the pivot: only the shingles in which a text differs from it
+   count. By the triangle inequality a text outside and a partner must share about half of those, so the first few
+   of them in a fixed order lead to every pair that is left.
 
 No step pairs all texts of a region, so large groups of copies cost one comparison a text.
 """
@@ -108,32 +108,75 @@ def _set_sizes(words: int):
     return emit
 
 
-def compared_with_pivots(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Every text of a region (``id``, set size ``n``) with how it differs from the ``pivot`` and if both are ``linked``."""
-    keys = docs.mapInArrow(_regions(words, percent), "key long, id long, class long")
+def shared_keys(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Keys that several texts have: ``key``, ``id``, ``class`` (number of keys that partners share, above the level) and ``pivot``."""
+    keys = texts.mapInArrow(_regions(words, percent), "key long, id long, class long")
     in_region = Window.partitionBy("key").orderBy("id")
     pivot = F.first("id").over(in_region.rowsBetween(Window.unboundedPreceding, 0))
-    common = keys.select("id", "class", pivot.alias("pivot"), F.lead("id").over(in_region).alias("next")).where("id <> pivot or next is not null")
-    # A text that shares too few keys for any partner leaves the search ("class" holds that number above its level).
-    shared = F.sum("keys").over(Window.partitionBy("id", "class"))
-    pairs = stored(common.groupBy("id", "class", "pivot").agg(F.count(F.lit(1)).alias("keys")).withColumn("shared", shared)
-                   .where("shared >= shiftright(class, 8) and id <> pivot").select("id", "pivot").distinct(), "pairs")
+    return stored(keys.withColumns({"pivot": pivot, "next": F.lead("id").over(in_region)}).where("id <> pivot or next is not null").drop("next"), "keys")
+
+
+def compared(pairs: DataFrame, texts: DataFrame, words: int, result) -> DataFrame:
+    """``pairs`` (``id``, ``pivot``) with what ``result`` makes of both shingle sets, the columns ``own`` and ``theirs``."""
     needed = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
-    sets = stored(docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, own array<long>"), "sets")
-    size, apart = F.size("own") + F.size("theirs"), F.size("differ")
-    return stored(pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("own").alias("theirs")), "pivot")
-                  .withColumn("differ", F.concat(F.array_except("own", "theirs"), F.array_except("theirs", "own")))
-                  .select("pivot", "id", F.size("own").alias("n"), apart.alias("d"), "differ",
-                          (apart * (100 + percent) <= size * (100 - percent)).alias("linked")), "near")
+    sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, own array<long>"), "sets")
+    both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("own").alias("theirs")), "pivot")
+    return both.select("pivot", "id", *result)
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``id``, ``pivot``) that are similar enough, as links ``a`` and ``b``."""
+    overlap = F.size(F.array_intersect("own", "theirs"))
+    similar = overlap * 100 >= (F.size("own") + F.size("theirs") - overlap) * percent
+    return compared(pairs, texts, words, [similar.alias("linked")]).where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+
+
+def links_to_pivots(common: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links of texts to the pivots with which they share as many keys as partners do."""
+    pairs = stored(common.where("id <> pivot").groupBy("id", "class", "pivot").count().where("count >= shiftright(class, 8)")
+                   .select("id", "pivot").distinct(), "pairs")
+    return similar_pairs(pairs, texts, words, percent)
+
+
+def between_groups(common: DataFrame, groups: DataFrame) -> DataFrame:
+    """The part of ``common`` that can still link different ``groups``.
+
+    Partners share a minimum number of keys, so a text needs that many keys which it shares with texts of other
+    groups. Each round leaves out texts that have fewer, which can take others with them.
+    """
+    left = common.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    for _ in range(3):
+        mixed = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
+        left = left.join(mixed, "key", "left_semi")
+        enough = left.groupBy("id", "class").count().where("count >= shiftright(class, 8)").select("id", "class")
+        left = stored(left.join(enough, ["id", "class"], "left_semi"), "between")
+    return left
+
+
+def seen_from_pivots(open_keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Texts of the open regions: set size ``n``, number ``d`` of shingles in which they differ from the ``pivot``, and
+    the ``first`` of these, with which each partner outside the pivot's distance has one in common.
+
+    A region's differences are ordered by hash, those that only the pivot has last, since most texts lack these.
+    """
+    pairs = stored(open_keys.where("id <> pivot").select("id", "pivot").distinct(), "pairs")
+    more, fewer = F.array_except("own", "theirs"), F.array_except("theirs", "own")
+    near = compared(pairs, texts, words, [F.size("own").alias("n"), F.concat(F.array_sort(more), F.array_sort(fewer)).alias("differ")])
+    near = near.withColumn("d", F.size("differ"))
+    length = F.least(F.col("d"), F.floor(_reach(percent) + 1e-9) + 1).cast("int")
+    return stored(near.select("pivot", "id", "n", "d", F.slice("differ", F.lit(1), length).alias("first")), "near")
+
+
+def _reach(percent: int):
+    """By how much two partners differ at most, seen from one of size ``n``: (n + n2) * gap, with n2 <= n / share."""
+    return F.col("n") * (1 + 100 / percent) * ((100 - percent) / (100 + percent))
 
 
-def links_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between texts of one region that are not in the same one of the ``groups`` found so far."""
+def pairs_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``id``, ``pivot``) of texts from one region but different ``groups`` that may be partners."""
     of = lambda name: groups.select(F.col("id").alias(name), F.col("component_id").alias(f"{name}_group"))
-    # n and d: a text's size and its differences from the pivot. Two partners differ by at most (n + n2) * gap,
-    # with n2 <= n / share; so do their d, and a text without a neighbour that near has no partner.
-    gap, share = (100 - percent) / (100 + percent), percent / 100
-    reach = F.col("n") * (1 + 1 / share) * gap
+    # The distances d of two partners from the pivot differ by at most their own distance, so a text without a neighbour that near has none.
+    gap, reach = (100 - percent) / (100 + percent), _reach(percent)
     by_distance = Window.partitionBy("pivot").orderBy("d", "id")
     alone = ~(F.coalesce(F.col("d") - F.lag("d").over(by_distance) <= reach + 1e-9, F.lit(False))
               | F.coalesce(F.lead("d").over(by_distance) - F.col("d") <= reach + 1e-9, F.lit(False)))
@@ -141,27 +184,18 @@ def links_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) ->
     members = (near.select("pivot", "id", "n", "d").join(of("id"), "id", "left").join(of("pivot"), "pivot", "left")
                .select("pivot", "id", "n", "d", group.alias("group"), (group == F.coalesce("pivot_group", "pivot")).alias("linked"))
                .withColumn("closed", F.min("linked").over(Window.partitionBy("pivot"))).where("not closed")
-               .withColumn("alone", alone).where("not alone").drop("closed", "alone").distinct())
-    near = stored(near.drop("linked").join(members, ["pivot", "id", "n", "d"]), "open")
-    rows = near.select("pivot", "id", "n", "group", "linked", "d", F.explode("differ").alias("e"))
-    uses = rows.groupBy("pivot", "e").agg(F.count(F.lit(1)).alias("uses"))
-    place = F.row_number().over(Window.partitionBy("pivot", "id").orderBy("uses", "e"))
-    ranked = rows.join(uses.where("uses > 1"), ["pivot", "e"], "left").withColumn("uses", F.coalesce("uses", F.lit(1))).withColumn("place", place)
-    fewer = F.greatest(F.floor(F.col("d") * (1 - gap) / 2 - 1e-9) + 1, F.ceil(F.col("d") - reach / 2 - 1e-9))
-    more = F.greatest(F.lit(1), F.ceil(F.col("d") - reach - 1e-9))
-    useful = ranked.where("uses > 1")
-    nearer = useful.where(F.col("place") <= F.col("d") - fewer + 1).select(
-        "pivot", "e", F.col("id").alias("a"), F.col("d").alias("d_a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"), F.col("linked").alias("linked_a"))
-    farther = useful.where(F.col("place") <= F.col("d") - more + 1).select("pivot", "e", F.col("id").alias("b"), "d", "n", "group", "linked")
+               .withColumn("alone", alone).where("not alone").select("pivot", "id", "group", "linked"))
+    shared = Window.partitionBy("pivot", "e")
+    rows = (near.join(members, ["pivot", "id"]).select("pivot", "id", "n", "d", "group", "linked", F.posexplode("first").alias("place", "e"))
+            .withColumns({"low": F.min("group").over(shared), "high": F.max("group").over(shared)}).where("low <> high"))
+    rows = stored(rows.drop("low", "high"), "open")
+    common = F.greatest(F.floor(F.col("d") * (1 - gap) / 2 - 1e-9) + 1, F.ceil(F.col("d") - reach / 2 - 1e-9))
+    nearer = rows.where(F.col("place") <= F.col("d") - common).select("pivot", "e", *[F.col(c).alias(f"{c}_a") for c in ("id", "d", "n", "group", "linked")])
     apart = (100 - percent) * (F.col("n") + F.col("n_a"))
     possible = (F.col("group_a") != F.col("group")) & (F.col("d_a") <= F.col("d")) & ((F.col("d") - F.col("d_a")) * (100 + percent) <= apart)
     # Texts linked to the pivot are in one group, so they are never paired with each other.
-    met = lambda left, right: left.join(right, ["pivot", "e"]).where(possible).select("pivot", "a", "b")
-    pairs = met(nearer, farther.where("not linked")).union(met(nearer.where("not linked_a"), farther.where("linked"))).distinct()
-    side = lambda name: near.select("pivot", F.col("id").alias(name), F.col("differ").alias(f"differ_{name}"), F.col("n").alias(f"n_{name}"))
-    differ = F.size("differ_a") + F.size("differ_b") - 2 * F.size(F.array_intersect("differ_a", "differ_b"))
-    return (pairs.join(side("a"), ["pivot", "a"]).join(side("b"), ["pivot", "b"])
-            .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b"))
+    met = lambda left, right: left.join(right, ["pivot", "e"]).where(possible).select("id", F.col("id_a").alias("pivot"))
+    return stored(met(nearer, rows.where("not linked")).union(met(nearer.where("not linked_a"), rows.where("linked"))).distinct(), "pairs")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -175,9 +209,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sizes = stored(texts.mapInArrow(_set_sizes(words), "doc_id long, n_shingles long, whole long"), "sizes")
     first = sizes.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
     copies = sizes.join(first.select("whole", "a"), "whole").select("a", F.col("doc_id").alias("b"))
-    near = compared_with_pivots(texts, words, percent)
-    found = stored(components(near.where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b")).union(copies)), "groups")
-    groups = components(found.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(links_seen_from_pivots(near, found, percent)))
+    common = shared_keys(texts, words, percent)
+    groups = stored(components(links_to_pivots(common, texts, words, percent).union(copies)), "groups")
+    still_open = between_groups(common, groups)
+    if not still_open.isEmpty():
+        pairs = pairs_seen_from_pivots(seen_from_pivots(still_open, texts, words, percent), groups, percent)
+        more = similar_pairs(pairs, texts, words, percent)
+        groups = components(groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more))
     return (sizes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
