@@ -108,12 +108,16 @@ def _set_sizes(words: int):
     return emit
 
 
-def shared_keys(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Keys that several texts have: ``key``, ``id``, ``class`` (number of keys that partners share, above the level) and ``pivot``."""
+def meetings(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """How many ``keys`` each text (``id``) has in the region of each ``pivot`` that it meets, its own included.
+
+    ``class`` holds the number of keys that partners share, above their level.
+    """
     keys = texts.mapInArrow(_regions(words, percent), "key long, id long, class long")
     in_region = Window.partitionBy("key").orderBy("id")
     pivot = F.first("id").over(in_region.rowsBetween(Window.unboundedPreceding, 0))
-    return stored(keys.withColumns({"pivot": pivot, "next": F.lead("id").over(in_region)}).where("id <> pivot or next is not null").drop("next"), "keys")
+    common = keys.withColumns({"pivot": pivot, "next": F.lead("id").over(in_region)}).where("id <> pivot or next is not null")
+    return stored(common.groupBy("id", "class", "pivot").agg(F.count(F.lit(1)).alias("keys")), "meetings")
 
 
 def compared(pairs: DataFrame, texts: DataFrame, words: int, result) -> DataFrame:
@@ -131,35 +135,34 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
     return compared(pairs, texts, words, [similar.alias("linked")]).where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
 
 
-def links_to_pivots(common: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def links_to_pivots(met: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links of texts to the pivots with which they share as many keys as partners do."""
-    pairs = stored(common.where("id <> pivot").groupBy("id", "class", "pivot").count().where("count >= shiftright(class, 8)")
-                   .select("id", "pivot").distinct(), "pairs")
-    return similar_pairs(pairs, texts, words, percent)
+    pairs = met.where("id <> pivot and keys >= shiftright(class, 8)").select("id", "pivot").distinct()
+    return similar_pairs(stored(pairs, "pairs"), texts, words, percent)
 
 
-def between_groups(common: DataFrame, groups: DataFrame) -> DataFrame:
-    """The part of ``common`` that can still link different ``groups``.
+def between_groups(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """The meetings that can still link different ``groups``.
 
-    Partners share a minimum number of keys, so a text needs that many keys which it shares with texts of other
+    Partners share a minimum number of keys, so a text needs that many in regions that hold texts of other
     groups. Each round leaves out texts that have fewer, which can take others with them.
     """
-    left = common.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
+    left = met.join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id")).drop("component_id")
     for _ in range(3):
-        mixed = left.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
-        left = left.join(mixed, "key", "left_semi")
-        enough = left.groupBy("id", "class").count().where("count >= shiftright(class, 8)").select("id", "class")
+        mixed = left.groupBy("pivot").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("pivot")
+        left = left.join(mixed, "pivot", "left_semi")
+        enough = left.groupBy("id", "class").agg(F.sum("keys").alias("keys")).where("keys >= shiftright(class, 8)").select("id", "class")
         left = stored(left.join(enough, ["id", "class"], "left_semi"), "between")
     return left
 
 
-def seen_from_pivots(open_keys: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def seen_from_pivots(still_open: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Texts of the open regions: set size ``n``, number ``d`` of shingles in which they differ from the ``pivot``, and
     the ``first`` of these, with which each partner outside the pivot's distance has one in common.
 
     A region's differences are ordered by hash, those that only the pivot has last, since most texts lack these.
     """
-    pairs = stored(open_keys.where("id <> pivot").select("id", "pivot").distinct(), "pairs")
+    pairs = stored(still_open.where("id <> pivot").select("id", "pivot").distinct(), "pairs")
     more, fewer = F.array_except("own", "theirs"), F.array_except("theirs", "own")
     near = compared(pairs, texts, words, [F.size("own").alias("n"), F.concat(F.array_sort(more), F.array_sort(fewer)).alias("differ")])
     near = near.withColumn("d", F.size("differ"))
@@ -209,9 +212,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     sizes = stored(texts.mapInArrow(_set_sizes(words), "doc_id long, n_shingles long, whole long"), "sizes")
     first = sizes.where("whole is not null").groupBy("whole").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
     copies = sizes.join(first.select("whole", "a"), "whole").select("a", F.col("doc_id").alias("b"))
-    common = shared_keys(texts, words, percent)
-    groups = stored(components(links_to_pivots(common, texts, words, percent).union(copies)), "groups")
-    still_open = between_groups(common, groups)
+    met = meetings(texts, words, percent)
+    groups = stored(components(links_to_pivots(met, texts, words, percent).union(copies)), "groups")
+    still_open = between_groups(met, groups)
     if not still_open.isEmpty():
         pairs = pairs_seen_from_pivots(seen_from_pivots(still_open, texts, words, percent), groups, percent)
         more = similar_pairs(pairs, texts, words, percent)
