@@ -10,6 +10,7 @@ decoded on its own, and damage is noticed where it is.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from functools import lru_cache
 
@@ -18,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 END_ID = 2
 SECTION = 1 << 20
 BLOCK = 512
 #: Words whose ids a worker remembers; at about 250 bytes each.
 REMEMBERED = 1_100_000
+#: Bytes of text in each range of documents.
+RANGE_BYTES = 64 << 20
+_BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
 _PARTS = ["doc_ids", "lengths", "symbols", "counts", "states", "places", "checksums", "words"]
 SCHEMA = "part int, section int, n_tokens long, " + ", ".join(f"{p} binary" for p in _PARTS)
 
@@ -37,6 +42,19 @@ class WordIds(dict):
     def __init__(self, tokenizer: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.letters: dict[str, str] = {}
+        self.plain = all(self._merged(w) == self._encoded(w) for w in ("a", "probe", "\u00e9t\u00e9", "stra\u00dfe"))
+
+    def _encoded(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _merged(self, word: str) -> list[int]:
+        """Ids of a lower-case word of Latin letters straight from the merge model, as nothing before it would change the word."""
+        if not word.isascii():
+            for c in set(word) - self.letters.keys():
+                self.letters[c] = "".join(part for part, _ in _BYTES.pre_tokenize_str(c))
+            word = "".join(map(self.letters.__getitem__, word))
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED:
@@ -47,7 +65,10 @@ class WordIds(dict):
         elif word[-1:] in (b",", b".") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
         else:
-            ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+            text = word.decode("utf-8", "replace")
+            latin = self.plain and text.isalpha() and (text.isascii() or (max(text) < "\u0250" and text == text.lower()))
+            own = self._merged(text) if latin else self._encoded(text)
+            ids = struct.pack(f"<{len(own)}I", *own)
         self[word] = ids
         return ids
 
@@ -148,7 +169,8 @@ def token_sections(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -
             yield section(part)
 
     kind = pa.schema([("part", pa.int32()), ("section", pa.int32()), ("n_tokens", pa.int64()), *((p, pa.binary()) for p in _PARTS)])
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + size // RANGE_BYTES)
     ranged = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("binary").alias("text"))
               .repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "text"))
     return ranged.withColumn("part", F.spark_partition_id()).mapInArrow(pack, SCHEMA)
