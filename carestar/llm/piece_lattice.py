@@ -13,6 +13,7 @@ moving every occurrence to its word and back would take several times the corpus
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,9 +31,10 @@ REMEMBERED = 600_000
 #: One piece more outweighs any sum of scores within a word.
 _PIECE = 1 << 40
 #: Pieces never reach over these borders: a word brings the spaces before it, a line break stands alone,
-#: and punctuation after a letter begins anew.
+#: and punctuation after a letter begins anew. Text without such borders is cut every LONGEST_WORD characters.
+LONGEST_WORD = 64
 _LETTER, _MARK = "A-Za-z\u00c0-\u024f", ",.!?;:"
-_WORD = re.compile(rf" *(?:[{_LETTER}]++(?=[{_MARK}])|[^ \n]+)|\n| +")
+_WORD = re.compile(rf" {{0,{LONGEST_WORD}}}(?:[{_LETTER}]{{1,{LONGEST_WORD}}}+(?=[{_MARK}])|[^ \n]{{1,{LONGEST_WORD}}})|\n| {{1,{LONGEST_WORD}}}")
 _OVER_BORDER = re.compile(rf"[^ ] |\n|[{_LETTER}][{_MARK}]")
 
 
@@ -169,7 +171,7 @@ class WordPieces(dict):
         return ids
 
 
-_workers: dict[int, WordPieces] = {}
+_workers: dict[str, WordPieces] = {}
 
 
 def encode_pieces(docs: DataFrame, table: PieceTable, vocabulary: int = VOCABULARY) -> DataFrame:
@@ -178,14 +180,14 @@ def encode_pieces(docs: DataFrame, table: PieceTable, vocabulary: int = VOCABULA
     Null and empty texts have no pieces.
     """
     known = {r["word"]: np.array(r["ids"], "<i4").tobytes() for r in segment_words(frequent_words(docs, vocabulary), table).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast((table, known))
+    shared, key = docs.sparkSession.sparkContext.broadcast((table, known)), uuid.uuid4().hex
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if id(shared.value) not in _workers:
+        if key not in _workers:
             _workers.clear()
-            _workers[id(shared.value)] = WordPieces(*shared.value)
-        pieces = _workers[id(shared.value)]
+            _workers[key] = WordPieces(*shared.value)
+        pieces = _workers[key]
         ids = [b"".join(map(pieces.__getitem__, split_words(t.as_py()))) for t in texts]
         ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
