@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.llm.common import stored, window_hashes, word_hashes, words_of
+from carestar.operators.keys import dense_ids
 
 WINDOW = 50
 PHRASE = 16
@@ -187,11 +188,29 @@ def shortened(docs: DataFrame) -> DataFrame:
     return sharing.join(spans, "doc_id").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, kept binary, n_removed long")
 
 
+def _with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of ``row`` (all columns), ``doc_id`` and ``text``, where different texts have different ids.
+
+    Ids that are unique stay. Otherwise all distinct pairs of id and text are numbered anew, in the order of the ids.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows
+    rows = rows.withColumn("digest", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    numbers = dense_ids(rows.where("doc_id is not null").select("doc_id", "digest").distinct(), ["doc_id", "digest"], "number")
+    return rows.join(numbers, ["doc_id", "digest"], "left").select("row", F.col("number").alias("doc_id"), "text")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with the texts that lose words replaced by what is kept of them; no row goes."""
-    kept = shortened(docs).select("doc_id", F.col("kept").cast("string").alias("_kept"))
-    columns = [F.coalesce("_kept", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return docs.join(kept, "doc_id", "left").select(columns)
+    """``docs`` with the texts that lose words replaced by what is kept of them; no row goes.
+
+    Rows with the same ``doc_id`` but other texts count as documents of their own, repeated rows as one document.
+    Rows without ``doc_id`` keep their texts.
+    """
+    rows = _with_own_ids(docs)
+    kept = shortened(rows).select("doc_id", F.col("kept").cast("string").alias("kept")).dropDuplicates(["doc_id"])
+    text = F.coalesce("kept", "text")
+    return rows.join(kept, "doc_id", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def kept_digest(docs: DataFrame) -> DataFrame:
