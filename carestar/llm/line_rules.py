@@ -32,6 +32,7 @@ BOILERPLATE_WORDS = 20
 LIST_MARKS, LIST_WORDS = 8, 4
 #: So many lines in a row of so many words and bytes at most, none with closing punctuation, are a menu.
 MENU_LINES, MENU_WORDS, MENU_BYTES = 5, 5, 60
+_FURNITURE = re.compile(rb"(?<![a-z0-9\x80-\xff])(?:" + b"|".join(BOILERPLATE) + rb")(?![a-z0-9\x80-\xff])")
 _SEPARATOR = re.compile(rb"(?<!\S)(?:[|>]|\xc2\xbb|\xe2\x80\xba|\xe2\x80\xa2|\xc2\xb7)(?!\S)")  # | > » › • ·
 _SENTENCE_END = re.compile(rb"(?:[.!?]|\xe2\x80\xa6|\xe3\x80\x82|\xef\xbc\x81|\xef\xbc\x9f)[\"')\]]*(?!\S)")  # also … 。 ！ ？
 _CLOSED = re.compile(rb"(?:[.!?:;,\"')\]]|\xe2\x80[\xa6\x9c\x9d]|\xc2\xbb|\xe3\x80\x82|\xef\xbc[\x81\x9f\x8c])\s*$")  # also … “ ” » 。 ！ ？ ，
@@ -51,8 +52,7 @@ def line_fails(line: bytes, n_words: int) -> bool:
         return True
     if n_words > BOILERPLATE_WORDS:
         return False
-    low = line.lower()
-    return any(phrase in low for phrase in BOILERPLATE)
+    return _FURNITURE.search(line.lower()) is not None
 
 
 def menu_lines(lines: list[bytes]) -> set[int]:

@@ -174,3 +174,39 @@ def test_repeated_rows_leave_one(spark):
                                   "doc_id long, text string")
     left = sorted(map(str, (tuple(r) for r in jaccard_join.one_of_each_group(texts).collect())))
     assert left == ["(1, 'a b c d e f')", "(1, 'other words')", "(3, 'u v w')", "(None, 'x')", "(None, 'x')"]
+
+
+def test_repeated_ids_lose_no_text(spark):
+    passage, other = " ".join(BASE[:60]), " ".join(f"x{i}" for i in range(70))
+    rows = [(1, passage + " one", "a"), (2, passage + " two", "b"), (2, other, "c"), (2, other, "c"), (None, passage, "d"), (3, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, `a.b` string").withColumn("_kept", F.lit(1)).withColumn("row", F.lit("r"))
+    left = repeated_passages.remove_repeats(docs)
+    assert left.columns == docs.columns
+    assert sorted(map(str, (tuple(r)[:3] for r in left.collect()))) == sorted(map(str, [(1, passage + " one", "a"), (2, "two", "b"), *rows[2:]]))
+
+
+def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, start = Tokenizer.from_file(path), 0
+    odd = spark.createDataFrame([(100, "\u00c9t\u00e9, stra\u00dfe! DON'T 12.5 \u732b\u548c\u72d7 \u0430 e\u0301 x,y <|end|>", "x"), (101, "\u0130stanbul \u01c5 \u00aa n\u00ba", "x")], docs.schema)
+    every = docs.union(odd)
+    found = {r["doc_id"]: r for r in token_files.read_documents(token_files.token_sections(every, path)).collect()}
+    for r in every.orderBy("doc_id").collect():
+        ids = [*plain.encode(r["text"] or "", add_special_tokens=False).ids, 2]
+        assert (found[r["doc_id"]]["start"], np.frombuffer(found[r["doc_id"]]["ids"], "<u4").tolist()) == (start, ids)
+        start += len(ids)
+
+
+def test_long_texts_without_spaces_are_cut_into_words(spark):
+    table = piece_lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = spark.createDataFrame([("\u732b" * 100_000,), ("word" * 30_000 + ".",), (" " * 5000 + "a",)], "text string")
+    encoded = piece_lattice.encode_pieces(texts, table)
+    assert encoded.where(piece_lattice.decoded(encoded, table) != F.col("text")).count() == 0
+
+
+def test_page_furniture_is_matched_by_whole_words():
+    for prose in (b"She writes a blog in French.", b"The design in question was sold to a museum."):
+        assert not line_rules.line_fails(prose, len(prose.split()))
+    assert line_rules.line_fails(b"Log in or sign up", 5)
