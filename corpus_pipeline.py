@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar.llm import jaccard_join, language_id, piece_lattice, repeated_passages, template_leaks
 from carestar.llm.common import stored
@@ -17,8 +18,8 @@ from carestar.llm.common import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the corpus is labelled with; texts that have no n-gram in common with any go."""
     profiles = language_id.fit_profiles(docs)
-    found = docs.withColumn("_found", language_id.language(profiles))
-    return found.where((found["_found.lang_pred"] != language_id.UNKNOWN) & (found["_found.score"] > 0)).select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language_id.language(profiles).alias("found"))
+    return found.where((F.col("found.lang_pred") != language_id.UNKNOWN) & (F.col("found.score") > 0)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
