@@ -33,6 +33,7 @@ from carestar.operators.keys import dense_ids
 from carestar.operators.scd2 import apply_day, continue_history, detect_changes as changes, in_effect
 from carestar.plans import batches, stages
 from carestar.sources.feed import evolve_schema as evolve, extract, on_day, read_lines, read_manifest, read_table
+from carestar.session import own_session
 from carestar.sources.tables import Warehouse
 
 
@@ -601,7 +602,7 @@ def stay_prediction(spark: SparkSession, source_dir: str, root: str | None = Non
     from carestar.operators.models import predict_stay
 
     wh = warehouse_for(spark, source_dir, root)
-    return predict_stay(facts_with_versions(clean_of(spark, source_dir)), wh.path("models/stay"))
+    return predict_stay(facts_with_versions(clean_of(own_session(spark), source_dir)), wh.path("models/stay"))
 
 
 def cost_prediction(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -610,7 +611,7 @@ def cost_prediction(spark: SparkSession, source_dir: str, root: str | None = Non
     from carestar.operators.models import predict_cost
 
     wh = warehouse_for(spark, source_dir, root)
-    return predict_cost(facts_with_versions(clean_of(spark, source_dir)), wh.path("models/cost"))
+    return predict_cost(facts_with_versions(clean_of(own_session(spark), source_dir)), wh.path("models/cost"))
 
 
 def readmission_risk(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -618,7 +619,7 @@ def readmission_risk(spark: SparkSession, source_dir: str, root: str | None = No
     from carestar.operators.models import readmission_risk as score
 
     wh = warehouse_for(spark, source_dir, root)
-    return score(clean_of(spark, source_dir), wh.path("models/readmission"))
+    return score(clean_of(own_session(spark), source_dir), wh.path("models/readmission"))
 
 
 def patient_record_linkage(spark: SparkSession, source_dir: str) -> DataFrame:

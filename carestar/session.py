@@ -20,6 +20,19 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return sc.getCheckpointDir()
 
 
+def own_session(spark: SparkSession) -> SparkSession:
+    """A further session on the same cluster, for fitting models.
+
+    Writes that count their rows leave an observer in their session, which Spark 4.1 cannot send to the
+    executors along with a model.
+    """
+    own = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone", "spark.sql.warehouse.dir"):
+        if own.conf.isModifiable(key):
+            own.conf.set(key, spark.conf.get(key))
+    return own
+
+
 def local_session(app: str = "carestar", cores: int = 8, shuffle_partitions: int = 8,
                   memory: str = "8g") -> SparkSession:
     """A local session for development and tests, with adaptive execution on and the UI off."""
