@@ -28,11 +28,18 @@ BLOCK = 512
 REMEMBERED = 1_100_000
 #: Bytes of text in each range of documents.
 RANGE_BYTES = 64 << 20
+#: ASCII marks that never join the letters before them; an apostrophe can.
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'")
 _BYTES = ByteLevel(add_prefix_space=False, use_regex=False)
 _PARTS = ["doc_ids", "lengths", "symbols", "counts", "states", "places", "checksums", "words"]
 SCHEMA = "part int, section int, n_tokens long, " + ", ".join(f"{p} binary" for p in _PARTS)
 
 
+def _ends_in_letter(word: bytes) -> bool:
+    """Whether the last character is an ASCII letter or one of the accented ones from U+00C0 to U+00FF."""
+    return word[-1:].isalpha() or (word[-2:-1] == b"\xc3" and word[-1] not in b"\x97\xb7")
+
+
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers, worked out once and then remembered.
 
@@ -43,7 +50,8 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.letters: dict[str, str] = {}
-        self.plain = all(self._merged(w) == self._encoded(w) for w in ("a", "probe", "\u00e9t\u00e9", "stra\u00dfe"))
+        self.plain = (all(self._merged(w) == self._encoded(w) for w in ("a", "probe", "\u00e9t\u00e9", "stra\u00dfe"))
+                      and self._encoded("probe&&&") == self._encoded("probe") + self._encoded("&&&"))
 
     def _encoded(self, word: str) -> list[int]:
         return self.tokenizer.encode(word, add_special_tokens=False).ids
@@ -62,8 +70,8 @@ class WordIds(dict):
         low = word if b"<|" in word else word.lower()
         if low != word:
             ids = self[low]
-        elif word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        elif self.plain and b"<|" not in word and _ends_in_letter(head := word.rstrip(_MARKS)) and head != word:
+            ids = self[head] + self[word[len(head):]]
         else:
             text = word.decode("utf-8", "replace")
             latin = self.plain and text.isalpha() and (text.isascii() or (max(text) < "\u0250" and text == text.lower()))
