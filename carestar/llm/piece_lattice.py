@@ -13,11 +13,14 @@ moving every occurrence to its word and back would take several times the corpus
 from __future__ import annotations
 
 import re
+import struct
 import uuid
 from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,7 +36,7 @@ _PIECE = 1 << 40
 #: Pieces never reach over these borders: a word brings the spaces before it, a line break stands alone,
 #: and punctuation after a letter begins anew. Text without such borders is cut every LONGEST_WORD characters.
 LONGEST_WORD = 64
-_LETTER, _MARK = "A-Za-z\u00c0-\u024f", ",.!?;:"
+_LETTER, _MARK = "A-Za-z\u00c0-\u024f", ",.!?;:#$%&*|"
 _WORD = re.compile(rf" {{0,{LONGEST_WORD}}}(?:[{_LETTER}]{{1,{LONGEST_WORD}}}+(?=[{_MARK}])|[^ \n]{{1,{LONGEST_WORD}}})|\n| {{1,{LONGEST_WORD}}}")
 _OVER_BORDER = re.compile(rf"[^ ] |\n|[{_LETTER}][{_MARK}]")
 
@@ -54,41 +57,41 @@ class PieceTable:
         return {i: p.encode() for p, ((i,), _) in self.pieces.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
 
     @cached_property
-    def beginnings(self) -> set[str]:
-        return {p[:n] for p in self.pieces for n in range(1, len(p))}
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds the edges of a word's lattice, by ascending end: each piece's length, cost and ids."""
+        finder = ahocorasick.Automaton()
+        for piece, (ids, cost) in self.pieces.items():
+            finder.add_word(piece, (len(piece), cost, ids))
+        finder.make_automaton()
+        return finder
+
+    def _byte_edges(self, word: str) -> list[tuple[int, tuple[int, int, list[int]]]]:
+        """Edges of the characters that are no piece."""
+        codes = [(at, [self.byte_ids[b] for b in c.encode("utf-8", "replace")]) for at, c in enumerate(word) if c not in self.pieces]
+        return [(at, (1, _PIECE * len(ids), ids)) for at, ids in codes]
 
     def fold(self, word: str) -> list[int]:
         """The best segmentation of one word."""
-        pieces, beginnings, size = self.pieces, self.beginnings, len(word)
-        cost: list[int | None] = [0] + [None] * size
-        back: list[tuple[int, list[int]]] = [(0, [])] * (size + 1)
-
-        def ids(end: int) -> list[int]:
+        edges = self.finder.iter(word) if self.pieces else []
+        if not self.pieces.keys() >= set(word):
+            edges = sorted([*edges, *self._byte_edges(word)], key=itemgetter(0))
+        # One place for each character that an edge ends on, and the word's beginning as place -1.
+        cost = [1 << 62] * len(word) + [0]
+        back: list[tuple[int, int, list[int]]] = [(0, 0, [])] * len(word)
+
+        def ids(last: int) -> list[int]:
             out = []
-            while end:
-                end, own = back[end]
+            while last >= 0:
+                length, _, own = back[last]
                 out.append(own)
+                last -= length
             return [i for own in reversed(out) for i in own]
 
-        for start in range(size):
-            so_far = cost[start]
-            if word[start] not in pieces:
-                raw = [self.byte_ids[b] for b in word[start].encode("utf-8", "replace")]
-                edges = [(start + 1, so_far + _PIECE * len(raw), raw)]
-            else:
-                edges = []
-            for end in range(start + 1, size + 1):
-                part = word[start:end]
-                if piece := pieces.get(part):
-                    edges.append((end, so_far + piece[1], piece[0]))
-                if part not in beginnings:
-                    break
-            for end, total, own in edges:
-                if cost[end] is None or total < cost[end]:
-                    cost[end], back[end] = total, (start, own)
-                elif total == cost[end] and ids(start) + own < ids(end):
-                    back[end] = (start, own)
-        return ids(size)
+        for last, edge in edges:
+            total = cost[last - edge[0]] + edge[1]
+            if total < cost[last] or (total == cost[last] and ids(last - edge[0]) + edge[2] < ids(last)):
+                cost[last], back[last] = total, edge
+        return ids(len(word) - 1)
 
 
 def read_pieces(model_file: str) -> PieceTable:
@@ -166,7 +169,8 @@ class WordPieces(dict):
         if (ids := self.known.get(word)) is None:
             if len(self) >= REMEMBERED:
                 self.clear()
-            ids = np.array(self.table.fold(word), "<i4").tobytes()
+            own = self.table.fold(word)
+            ids = struct.pack(f"<{len(own)}i", *own)
         self[word] = ids
         return ids
 
