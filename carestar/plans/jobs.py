@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from carestar import schemas
 from carestar.functions import normalize_gender, null_token, parse_date, record_hash, stay_days, trim_spaces, whole_number
-from carestar.operators import approx, episodes, history, quality, reports, revisions, sharing
+from carestar.operators import approx, episodes, history, quality, records, reports, revisions, sharing
 from carestar.operators.cleaning import dedup_latest, rejected_rows, silver_rows, with_record_hash
 from carestar.operators.dimensions import merge_dates, merge_members, role_dates
 from carestar.operators.facts import (
@@ -31,7 +31,7 @@ from carestar.operators.facts import (
 )
 from carestar.operators.keys import dense_ids
 from carestar.operators.scd2 import apply_day, continue_history, detect_changes as changes, in_effect
-from carestar.plans import batches, stages
+from carestar.plans import batches, merging, stages
 from carestar.sources.feed import evolve_schema as evolve, extract, on_day, read_lines, read_manifest, read_table
 from carestar.session import own_session
 from carestar.sources.tables import Warehouse
@@ -453,6 +453,20 @@ def apply_corrections(spark: SparkSession, source_dir: str, root: str | None = N
     return changed_facts(before, batches.stored_view(wh))
 
 
+def merge_hospital_members(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load every batch day, then merge hospitals that differ only in spelling; return the members that went."""
+    wh = warehouse_for(spark, source_dir, root)
+    batches.run_batches(wh, read_lines(spark, source_dir), read_manifest(spark, source_dir))
+    return merging.merge_hospitals(wh)
+
+
+def patient_record_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load every batch day, then write one nested record for each patient; return the stored records."""
+    wh = warehouse_for(spark, source_dir, root)
+    batches.run_batches(wh, read_lines(spark, source_dir), read_manifest(spark, source_dir))
+    return wh.replace_table(records.patient_records(stages.read(wh, stages.DIM_PATIENT), batches.stored_view(wh)), "patient_records")
+
+
 def rerun_batch(spark: SparkSession, source_dir: str, d=None, root: str | None = None) -> DataFrame:
     """Load every day, rerun day ``d`` end to end, and compare every table before and after."""
     from carestar.plans.rerun import rerun_and_compare

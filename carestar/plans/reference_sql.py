@@ -609,7 +609,26 @@ WITH nights AS (SELECT patient_id, batch_date, lower(regexp_replace(hospital_nam
 SELECT a.patient_id, a.batch_date AS first_batch, b.batch_date AS second_batch, count(*)::BIGINT AS nights, any_value(a.hospital = b.hospital) AS same_hospital
 FROM nights a JOIN nights b ON a.patient_id = b.patient_id AND a.night = b.night AND a.batch_date < b.batch_date GROUP BY 1, 2, 3""")
 
+MERGE_HOSPITAL_MEMBERS_SQL = with_feed("""
+WITH members AS (SELECT hospital AS name, lower(regexp_replace(hospital, '^[\\s\u00a0]+|[\\s\u00a0]+$', '', 'g')) AS canonical,
+                        count(disease)::BIGINT AS n
+                 FROM clean WHERE hospital IS NOT NULL GROUP BY ALL),
+placed AS (SELECT *, first_value(name) OVER (PARTITION BY canonical ORDER BY n DESC, name) AS kept_name FROM members)
+SELECT name AS hospital_name, kept_name, n AS facts_moved FROM placed WHERE name <> kept_name""")
+
+PATIENT_RECORD_EXPORT_SQL = with_feed("""
+WITH histories AS (
+  SELECT patient_id, list(row(valid_from, valid_to, patient_name, age, gender, valid_to = DATE '9999-12-31') ORDER BY valid_from) AS versions
+  FROM versions WHERE patient_id <> 999999 GROUP BY patient_id),
+stays AS (
+  SELECT patient_id, list(row(batch_date, admission_date, discharge_date, hospital_name, disease_name, stay_days, treatment_cost)
+                          ORDER BY admission_date, batch_date) AS encounters
+  FROM facts GROUP BY patient_id)
+SELECT patient_id, versions, coalesce(encounters, []) AS encounters FROM histories LEFT JOIN stays USING (patient_id)""")
+
 ORACLES = {
+    "merge_hospital_members": MERGE_HOSPITAL_MEMBERS_SQL,
+    "patient_record_export": PATIENT_RECORD_EXPORT_SQL,
     "summary_revisions": SUMMARY_REVISIONS_SQL,
     "hospital_case_mix": HOSPITAL_CASE_MIX_SQL,
     "overlapping_stays": OVERLAPPING_STAYS_SQL,

@@ -10,6 +10,8 @@ from tests.conftest import assert_same_rows, data_dir, duck
 
 # Job behind each reference statement.
 JOBS = {
+    "merge_hospital_members": jobs.merge_hospital_members,
+    "patient_record_export": jobs.patient_record_export,
     "summary_revisions": jobs.summary_revisions,
     "hospital_case_mix": jobs.hospital_case_mix,
     "overlapping_stays": jobs.overlapping_stays,
