@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carestar.operators import models
 from carestar.operators.facts import facts_with_versions
 from carestar.plans import jobs
+from carestar.session import own_session
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -39,6 +40,14 @@ def test_cost_prediction_beats_the_median(spark, source):
     assert err.approxQuantile("e", [0.5], 0.0)[0] <= 0.8 * base.approxQuantile("e", [0.5], 0.0)[0]
 
 
+def test_trees_split_on_whole_categories(spark, source, tmp_path):
+    facts = facts_with_versions(jobs.clean_of(own_session(spark), source))
+    models.predict_stay(facts, str(tmp_path / "stay"))
+    models.predict_cost(facts, str(tmp_path / "cost"))
+    assert models.load(str(tmp_path / "stay")).stages[-1].numFeatures == 6
+    assert models.load(str(tmp_path / "cost")).stages[-1].numFeatures == 4
+
+
 def test_approx_distinct_patients_within_bounds(spark, source):
     facts = jobs.facts_of(spark, source)
     exact = facts.groupBy("hospital_name", F.trunc("admission_date", "month").alias("month")).agg(
