@@ -55,7 +55,11 @@ def manifest_reconcile(manifest: DataFrame, lines: DataFrame) -> DataFrame:
 
 def exact_repeats(lines: DataFrame) -> DataFrame:
     """Lines delivered more than once (equal in every column, NULL equal to NULL)."""
-    counted = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    shown = ["source_seq", "source_file", "batch_date"]
+    others = [c for c in lines.columns if c not in shown]
+    # 128 bits stand for the other columns, which need not be moved then.
+    content = [F.xxhash64(F.lit(seed), *others, *[F.col(c).isNull() for c in others]).alias(f"_{seed}") for seed in (0, 1)]
+    counted = lines.select(*shown, *content).groupBy(*shown, "_0", "_1").agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") >= 2).select("source_seq", "source_file", "batch_date", "copies")
 
 

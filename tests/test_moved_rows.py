@@ -6,6 +6,7 @@ import datetime as dt
 
 from carestar import schemas
 from carestar.operators.cleaning import silver_rows
+from carestar.operators.quality import exact_repeats
 from carestar.plans.stages import raw_rows
 
 
@@ -22,3 +23,16 @@ def test_lineage_hashes_are_not_moved_to_rank_rows(spark):
     want = raw.where("source_seq = 2").select("record_hash").collect()
     for most in (None, 2, 5_000_000):
         assert silver_rows(raw, most).select("record_hash").collect() == want
+
+
+def _lines(spark, *rows):
+    # Made up for the test.
+    day, rest = dt.date(2024, 1, 1), ("Ann", "40", "F", None, "Flu", "2024-01-01", "2024-01-03")
+    return spark.createDataFrame([(seq, file, day, dt.datetime(2024, 1, 2, hour), "7", *rest, cost) for seq, file, hour, cost in rows], schemas.FEED_LINE)
+
+
+def test_repeats_are_counted_without_moving_their_texts(spark):
+    found = exact_repeats(_lines(spark, (1, "a.csv", 1, "10"), (1, "a.csv", 1, "10"), (2, "a.csv", 1, "10"), (2, "a.csv", 1, None)))
+    assert [(r["source_seq"], r["copies"]) for r in found.collect()] == [(1, 2)]
+    keys = next(line for line in _plan(found).splitlines() if "Aggregate" in line)
+    assert "patient_name" not in keys
