@@ -7,8 +7,8 @@ no file is processed twice and none is skipped.
 
 * ``land`` appends raw rows to a partitioned file sink, exactly once through the sink's log;
   lines of files whose header lacks a stay date go to a quarantine sink.
-* ``maintain_clean`` keeps the winner of every (patient, batch day) group in streaming state and
-  upserts the clean table and the daily summary for the days a micro-batch touched; a later
+* ``maintain_clean`` ranks the lines of a micro-batch against the stored winner of every (patient, batch
+  day) group and upserts the clean table and the daily summary for the days it touched; a later
   correction can replace a winner, and an invalid new winner removes the group's clean row.
 * ``late_lines`` and ``hourly_arrivals`` are streaming aggregations upserted into small tables
   (one row per batch day, one row per arrival hour).
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carestar import schemas
 from carestar.functions import null_token, parse_date, stay_days
-from carestar.operators.cleaning import typed_columns, with_record_hash
+from carestar.operators.cleaning import dedup_latest, is_valid, typed_columns, with_record_hash
 from carestar.operators.facts import daily_summary, factable
 from carestar.session import ensure_checkpoint_dir
 from carestar.sources.feed import header_flags
@@ -30,6 +31,8 @@ from carestar.sources.tables import Warehouse
 
 SUMMARY_ROW = schemas._fields("report_date date, total_rows_processed bigint, total_treatment_cost decimal(18,2), "
                            "avg_stay_days decimal(18,2), unique_patients bigint")
+#: Clean rows with what ranks them.
+RANKED = T.StructType([*schemas.CLEAN, *schemas._fields("received_at timestamp_ntz, source_seq bigint")])
 LATE_LINES = schemas._fields("batch_date date, on_time bigint, late bigint, last_arrival timestamp_ntz")
 HOURLY_ARRIVALS = schemas._fields("window_start timestamp_ntz, lines bigint, files bigint, batch_days bigint")
 
@@ -81,43 +84,29 @@ def maintain_clean(spark: SparkSession, landing: str, manifest: DataFrame, out:
                    files_per_trigger: int = 50) -> None:
     """Keep the clean table and the daily summary current as files arrive.
 
-    The state holds one ranking row per (patient, batch day): the latest arrival, then the
-    highest line number. Each micro-batch emits the groups it changed; their days are rewritten
-    from the stored clean rows plus the new winners that pass the validity check.
+    The winner of a (patient, batch day) group is its latest arrival, then the highest line number. The stored
+    winners carry both, so each micro-batch ranks its lines against those of its days and rewrites these days.
+    Winners that fail the validity check are kept apart, since they still outrank earlier lines.
     """
     ensure_checkpoint_dir(spark, f"{checkpoints}/rdd")
-    flagged = _flagged(line_stream(spark, landing, files_per_trigger), manifest)
-    days_seen = flagged.select("batch_date").distinct()
-    typed = with_record_hash(_extracted(flagged)).withColumns(typed_columns())
-    payload = [c for c in schemas.CLEAN.fieldNames() if c not in ("patient_id", "batch_date", "stay_days")]
-    best = typed.groupBy("patient_id", "batch_date").agg(
-        F.max(F.struct("received_at", "source_seq", *payload)).alias("w"))
     wh = Warehouse(spark, out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        winners = batch.select("patient_id", "batch_date", "w.*").drop("received_at", "source_seq")
-        days = sorted(r[0] for r in winners.select("batch_date").distinct().collect())
+        # At most one value for each batch day; days whose files cannot be loaded get a summary row, too.
+        days = sorted(r[0] for r in batch.select("batch_date").distinct().collect())
         if not days:
             return
-        valid = winners.where(F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull()
-                              & F.col("discharge_date").isNotNull()).withColumn(
-            "stay_days", stay_days("admission_date", "discharge_date")).select(*schemas.CLEAN.fieldNames())
-        current = wh.read("clean", schemas.CLEAN, days)
-        keys = winners.select("patient_id", "batch_date")
-        kept = current.join(keys, [current.patient_id.eqNullSafe(keys.patient_id),
-                                   current.batch_date == keys.batch_date], "left_anti")
+        arrived = with_record_hash(_extracted(batch)).withColumns(typed_columns()).withColumn(
+            "stay_days", stay_days("admission_date", "discharge_date")).select(*RANKED.fieldNames())
+        stored = wh.read("clean", RANKED, days).unionByName(wh.read("invalid_winners", RANKED, days))
+        winners = dedup_latest(stored.unionByName(arrived)).persist()
         with wh.published_together():
-            wh.replace_days(kept.unionByName(valid), "clean", days)
+            wh.replace_days(winners.where(is_valid()), "clean", days)
+            wh.replace_days(winners.where(~is_valid()), "invalid_winners", days)
             upsert_summary(wh, wh.read("clean", schemas.CLEAN, days), spark.createDataFrame([(d,) for d in days], "batch_date date"))
+        winners.unpersist()
 
-    def open_days(batch: DataFrame, batch_id: int) -> None:
-        known = wh.read("daily_summary", SUMMARY_ROW).select(F.col("report_date").alias("batch_date"))
-        upsert_summary(wh, spark.createDataFrame([], schemas.CLEAN), batch.join(known, "batch_date", "left_anti"))
-
-    q0 = (days_seen.writeStream.outputMode("append").foreachBatch(open_days)
-          .option("checkpointLocation", f"{checkpoints}/days").trigger(availableNow=True).start())
-    _run(q0)
-    q = (best.writeStream.outputMode("update").foreachBatch(upsert)
+    q = (_flagged(line_stream(spark, landing, files_per_trigger), manifest).writeStream.foreachBatch(upsert)
          .option("checkpointLocation", f"{checkpoints}/clean").trigger(availableNow=True).start())
     _run(q)
 
