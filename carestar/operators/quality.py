@@ -138,15 +138,16 @@ def restated_lines(lines: DataFrame) -> DataFrame:
     base = lines.select("source_seq", "source_file", "batch_date", "received_at",
                         F.col("patient_id").alias("pid"), F.col("admission_date").alias("adm"),
                         "discharge_date", "treatment_cost").where(F.col("pid").isNotNull() & F.col("adm").isNotNull())
-    corr = base.where(F.col("source_file").endswith("_correction.csv")).alias("c")
-    earlier = base.alias("e")
+    # Copies of a line go before the join, as pairs can be many more than lines.
+    corr = base.where(F.col("source_file").endswith("_correction.csv")).distinct().alias("c")
+    earlier = base.drop("source_file").distinct().alias("e")
     j = corr.join(earlier, ["batch_date", "pid", "adm"]).where(F.col("e.received_at") < F.col("c.received_at"))
     return j.select(
         F.col("c.source_seq").alias("correction_seq"), F.col("e.source_seq").alias("earlier_seq"),
         "batch_date", F.col("pid").alias("patient_id"),
         (~F.col("c.treatment_cost").eqNullSafe(F.col("e.treatment_cost"))).alias("cost_changed"),
         (~F.col("c.discharge_date").eqNullSafe(F.col("e.discharge_date"))).alias("discharge_changed"),
-    ).dropDuplicates(["correction_seq", "earlier_seq"])
+    )
 
 
 def volume_anomalies(lines: DataFrame, window_days: int = 28, z_limit: float = 3.0) -> DataFrame:

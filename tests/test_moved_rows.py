@@ -6,7 +6,7 @@ import datetime as dt
 
 from carestar import schemas
 from carestar.operators.cleaning import silver_rows
-from carestar.operators.quality import exact_repeats
+from carestar.operators.quality import exact_repeats, restated_lines
 from carestar.plans.stages import raw_rows
 
 
@@ -36,3 +36,11 @@ def test_repeats_are_counted_without_moving_their_texts(spark):
     assert [(r["source_seq"], r["copies"]) for r in found.collect()] == [(1, 2)]
     keys = next(line for line in _plan(found).splitlines() if "Aggregate" in line)
     assert "patient_name" not in keys
+
+
+def test_copies_go_before_restated_lines_are_paired(spark):
+    old, new = (1, "a.csv", 1, "10"), (2, "a_correction.csv", 2, "12")
+    found = restated_lines(_lines(spark, old, old, new, new))
+    assert [(r["correction_seq"], r["earlier_seq"], r["cost_changed"]) for r in found.collect()] == [(2, 1, True)]
+    plan = _plan(found)
+    assert plan.index("Join") < plan.index("Aggregate")
