@@ -72,7 +72,7 @@ def land(spark: SparkSession, landing: str, manifest: DataFrame, out: str, check
         *schemas.RAW.fieldNames())
     rejected = flagged.where(~F.col("loadable")).select("source_seq", "source_file", "batch_date",
                                                          F.lit("bad_header").alias("reason"))
-    q1 = (raw.writeStream.format("parquet").partitionBy("batch_date").option("path", f"{out}/raw")
+    q1 = (raw.writeStream.format("parquet").partitionBy("batch_date").option("path", f"{out}/raw").option("compression", "zstd")
           .option("checkpointLocation", f"{checkpoints}/raw").trigger(availableNow=True).start())
     q2 = (rejected.writeStream.format("parquet").partitionBy("batch_date").option("path", f"{out}/raw_rejects")
           .option("checkpointLocation", f"{checkpoints}/raw_rejects").trigger(availableNow=True).start())
