@@ -8,10 +8,9 @@ The sets form a metric space, which is split into regions around pivots:
    pivot, and a text belongs to the region of every pivot it meets that way.
 2. A text that shares enough keys with a pivot is compared with it. Those within the distance are linked to the
    pivot, hence to each other's group, and need no comparison among themselves.
-3. Regions that still hold texts of different groups stay open, as far as these texts share enough keys with other
-   groups. They are joined again, as seen from the pivot: only the shingles in which a text differs from it
-   count. By the triangle inequality a text outside and a partner must share about half of those, so the first few
-   of them in a fixed order lead to every pair that is left.
+3. Texts that share enough keys with texts of other groups stay open. Their shingles are ordered by how many open texts
+   have them, the rarest first. Partners have one of their first few in common, and the copies of a text differ in rare
+   shingles, so these lead to few pairs besides the links that are left.
 
 No step pairs all texts of a region, so large groups of copies cost one comparison a text.
 """
@@ -98,11 +97,26 @@ def _sets(words: int):
     return emit
 
 
+def _whole(own: np.ndarray) -> int | None:
+    """One hash of a whole set; none for an empty one."""
+    return int(window_hashes(own, len(own)).view(np.int64)[0]) if len(own) else None
+
+
+def _set_rows(words: int):
+    def emit(batches):
+        for batch in batches:
+            for text, group in zip(batch["text"], batch["group"].to_pylist()):
+                if len(own := shingles(text.as_py(), words)):
+                    yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(np.full(len(own), _whole(own))),
+                                                      pa.array(np.full(len(own), group))], ["e", "whole", "group"])
+    return emit
+
+
 def _set_sizes(words: int):
     def emit(batches):
         for batch in batches:
             own = [shingles(t.as_py(), words) for t in batch["text"]]
-            whole = [int(window_hashes(o, len(o)).view(np.int64)[0]) if len(o) else None for o in own]
+            whole = [_whole(o) for o in own]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(o) for o in own], pa.int64()), pa.array(whole, pa.int64())],
                                              ["doc_id", "n_shingles", "whole"])
     return emit
@@ -120,19 +134,14 @@ def meetings(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return stored(common.groupBy("id", "class", "pivot").agg(F.count(F.lit(1)).alias("keys")), "meetings")
 
 
-def compared(pairs: DataFrame, texts: DataFrame, words: int, result) -> DataFrame:
-    """``pairs`` (``id``, ``pivot``) with what ``result`` makes of both shingle sets, the columns ``own`` and ``theirs``."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the ``pairs`` (``id``, ``pivot``) that are similar enough, as links ``a`` and ``b``."""
     needed = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
     sets = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(_sets(words), "id long, own array<long>"), "sets")
     both = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("own").alias("theirs")), "pivot")
-    return both.select("pivot", "id", *result)
-
-
-def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the ``pairs`` (``id``, ``pivot``) that are similar enough, as links ``a`` and ``b``."""
     overlap = F.size(F.array_intersect("own", "theirs"))
     similar = overlap * 100 >= (F.size("own") + F.size("theirs") - overlap) * percent
-    return compared(pairs, texts, words, [similar.alias("linked")]).where("linked").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    return both.where(similar).select(F.col("pivot").alias("a"), F.col("id").alias("b"))
 
 
 def links_to_pivots(met: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -156,49 +165,63 @@ def between_groups(met: DataFrame, groups: DataFrame) -> DataFrame:
     return left
 
 
-def seen_from_pivots(still_open: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Texts of the open regions: set size ``n``, number ``d`` of shingles in which they differ from the ``pivot``, and
-    the ``first`` of these, with which each partner outside the pivot's distance has one in common.
+def rare_shingles(still_open: DataFrame, sizes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Shingles ``e`` by which open texts can meet partners in other groups, with each set's size ``n`` and the shingle's ``place`` in it.
 
-    A region's differences are ordered by hash, those that only the pivot has last, since most texts lack these.
+    Similar sets of sizes n >= m share at least ``percent`` % of n, and at least (n + m) * percent / (100 + percent)
+    shingles. In an order common to all texts, the first one that they share is therefore among the first few of both.
     """
-    pairs = stored(still_open.where("id <> pivot").select("id", "pivot").distinct(), "pairs")
-    more, fewer = F.array_except("own", "theirs"), F.array_except("theirs", "own")
-    near = compared(pairs, texts, words, [F.size("own").alias("n"), F.concat(F.array_sort(more), F.array_sort(fewer)).alias("differ")])
-    near = near.withColumn("d", F.size("differ"))
-    length = F.least(F.col("d"), F.floor(_reach(percent) + 1e-9) + 1).cast("int")
-    return stored(near.select("pivot", "id", "n", "d", F.slice("differ", F.lit(1), length).alias("first")), "near")
-
-
-def _reach(percent: int):
-    """By how much two partners differ at most, seen from one of size ``n``: (n + n2) * gap, with n2 <= n / share."""
-    return F.col("n") * (1 + 100 / percent) * ((100 - percent) / (100 + percent))
-
-
-def pairs_seen_from_pivots(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``id``, ``pivot``) of texts from one region but different ``groups`` that may be partners."""
-    of = lambda name: groups.select(F.col("id").alias(name), F.col("component_id").alias(f"{name}_group"))
-    # The distances d of two partners from the pivot differ by at most their own distance, so a text without a neighbour that near has none.
-    gap, reach = (100 - percent) / (100 + percent), _reach(percent)
-    by_distance = Window.partitionBy("pivot").orderBy("d", "id")
-    alone = ~(F.coalesce(F.col("d") - F.lag("d").over(by_distance) <= reach + 1e-9, F.lit(False))
-              | F.coalesce(F.lead("d").over(by_distance) - F.col("d") <= reach + 1e-9, F.lit(False)))
-    group = F.coalesce("id_group", "id")
-    members = (near.select("pivot", "id", "n", "d").join(of("id"), "id", "left").join(of("pivot"), "pivot", "left")
-               .select("pivot", "id", "n", "d", group.alias("group"), (group == F.coalesce("pivot_group", "pivot")).alias("linked"))
-               .withColumn("closed", F.min("linked").over(Window.partitionBy("pivot"))).where("not closed")
-               .withColumn("alone", alone).where("not alone").select("pivot", "id", "group", "linked"))
-    shared = Window.partitionBy("pivot", "e")
-    rows = (near.join(members, ["pivot", "id"]).select("pivot", "id", "n", "d", "group", "linked", F.posexplode("first").alias("place", "e"))
-            .withColumns({"low": F.min("group").over(shared), "high": F.max("group").over(shared)}).where("low <> high"))
-    rows = stored(rows.drop("low", "high"), "open")
-    common = F.greatest(F.floor(F.col("d") * (1 - gap) / 2 - 1e-9) + 1, F.ceil(F.col("d") - reach / 2 - 1e-9))
-    nearer = rows.where(F.col("place") <= F.col("d") - common).select("pivot", "e", *[F.col(c).alias(f"{c}_a") for c in ("id", "d", "n", "group", "linked")])
-    apart = (100 - percent) * (F.col("n") + F.col("n_a"))
-    possible = (F.col("group_a") != F.col("group")) & (F.col("d_a") <= F.col("d")) & ((F.col("d") - F.col("d_a")) * (100 + percent) <= apart)
-    # Texts linked to the pivot are in one group, so they are never paired with each other.
-    met = lambda left, right: left.join(right, ["pivot", "e"]).where(possible).select("id", F.col("id_a").alias("pivot"))
-    return stored(met(nearer, rows.where("not linked")).union(met(nearer.where("not linked_a"), rows.where("linked"))).distinct(), "pairs")
+    # One text of each group of copies stands for all, under the hash of its whole set.
+    one = (still_open.select(F.col("id").alias("doc_id"), "group").distinct().join(sizes, "doc_id").groupBy("whole", F.col("n_shingles").alias("n"))
+           .agg(F.min(F.struct("doc_id", "group")).alias("one")).select("whole", "n", "one.*"))
+    one = stored(one, "chosen")
+    chosen = texts.join(one.select("doc_id", "group").distinct(), "doc_id").select("text", "group")
+    having = Window.partitionBy("e")
+    shared = (chosen.mapInArrow(_set_rows(words), "e long, whole long, group long")
+              .withColumns({"low": F.min("group").over(having), "high": F.max("group").over(having), "texts": F.count("whole").over(having)})
+              .where("low <> high").select("whole", "e", "texts"))
+    # Shingles that only one group has come first in the order. Ranks are dense, as an id given twice can bring a set twice.
+    own = Window.partitionBy("whole")
+    rows = (shared.withColumn("rank", F.dense_rank().over(own.orderBy("texts", "e"))).withColumn("ranks", F.max("rank").over(own))
+            .join(one, "whole").withColumn("place", F.col("n") - F.col("ranks") + F.col("rank"))
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100 - 1e-9) + 1))
+    return stored(rows.select("e", "doc_id", "n", "place"), "open")
+
+
+def _as_smaller(percent: int):
+    """Whether a shingle's place is early enough to be the first one shared with a set that is no smaller."""
+    return F.col("place") <= F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent) - 1e-9) + 1
+
+
+def _possible(percent: int):
+    """Whether two texts of different groups can be partners, if the shingle is the first one that they share."""
+    n, other = F.col("n"), F.col("n_a")
+    most = 1 + F.least(n - F.col("place"), other - F.col("place_a"))
+    return ((F.col("group_a") != F.col("group")) & (F.least(n, other) * 100 >= F.greatest(n, other) * percent)
+            & (most * (100 + percent) >= (n + other) * percent))
+
+
+def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return (rows.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id"))
+
+
+def pairs_with_first(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Each text of ``rare_shingles`` with the first one that has the same shingle: few pairs, which link most of what is left."""
+    first = F.min(F.when(_as_smaller(percent), F.struct("doc_id", "n", "place", "group"))).over(Window.partitionBy("e"))
+    met = _grouped(rows, groups).withColumn("a", first).select("*", *[F.col(f"a.{c}").alias(f"{c}_a") for c in ("doc_id", "n", "place", "group")])
+    return stored(met.where(_possible(percent)).select(F.col("doc_id").alias("id"), F.col("doc_id_a").alias("pivot")).distinct(), "pairs")
+
+
+def pairs_between_groups(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``rare_shingles`` from different ``groups`` that may be partners."""
+    # Texts of the group that most texts with a shingle belong to are not paired with each other.
+    rows = (_grouped(rows, groups).withColumn("alike", F.count("n").over(Window.partitionBy("e", "group")))
+            .withColumn("main", F.max(F.struct("alike", "group")).over(Window.partitionBy("e"))["group"] == F.col("group")).drop("alike"))
+    smaller = rows.where(_as_smaller(percent)).select("e", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "place", "group", "main")])
+    met = lambda left, right: (left.join(right, "e").where(_possible(percent) & (F.col("n_a") <= F.col("n")))
+                               .select(F.col("doc_id").alias("id"), F.col("doc_id_a").alias("pivot")))
+    return stored(met(smaller, rows.where("not main")).union(met(smaller.where("not main_a"), rows.where("main"))).distinct(), "pairs")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -216,9 +239,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     groups = stored(components(links_to_pivots(met, texts, words, percent).union(copies)), "groups")
     still_open = between_groups(met, groups)
     if not still_open.isEmpty():
-        pairs = pairs_seen_from_pivots(seen_from_pivots(still_open, texts, words, percent), groups, percent)
-        more = similar_pairs(pairs, texts, words, percent)
-        groups = components(groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more))
+        rows = rare_shingles(still_open, sizes, texts, words, percent)
+        for pairs_of in (pairs_with_first, pairs_between_groups):
+            more = similar_pairs(pairs_of(rows, groups, percent), texts, words, percent)
+            groups = stored(components(groups.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more)), "groups")
     return (sizes.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

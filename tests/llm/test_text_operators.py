@@ -45,6 +45,28 @@ def test_similar_groups_equal_all_pairs(docs):
         assert found == dict(enumerate(group))
 
 
+def test_edited_copies_are_not_all_compared(spark, monkeypatch):
+    """Copies of one text, made up for the test, half of them edited too much to be linked."""
+    rng, n, texts = random.Random(3), 160, []
+    for i in range(n):
+        words = [f"w{k}" for k in range(100)]
+        for at in rng.sample(range(5, 95, 6), 1 if i % 2 else 3):
+            words[at] = f"edit{i}at{at}"
+        texts.append((i, " ".join(words)))
+    compared, write = [], jaccard_join.stored
+
+    def counted(table, kind):
+        table = write(table, kind)
+        if kind == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=5, percent=80)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: 1 if i % 2 else i for i in range(n)}
+    assert max(compared) <= 4 * n
+
+
 def test_components_of_a_chain_and_an_empty_table(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80)], "a long, b long")
     found = {r["id"]: r["component_id"] for r in components(links).collect()}
