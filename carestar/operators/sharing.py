@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carestar import schemas
 
 GROUP = ("age_band", "gender", "hospital_name", "admission_year")
+_SHOWN = ("disease_name", "stay_days", "treatment_cost")
 _BLOCK = 64  # bytes that SHA-256 takes at a time
 
 
@@ -28,9 +29,10 @@ def pseudonym(value: Column, secret: str) -> Column:
 
 
 def grouped_for_sharing(facts: DataFrame) -> DataFrame:
-    """Facts of identified patients with the four attributes by which someone could be singled out."""
+    """Facts of identified patients with the four attributes by which someone could be singled out, and what an extract shows."""
     return (facts.where(F.col("patient_id") != schemas.PLACEHOLDER_PATIENT_ID)
-            .withColumns({"age_band": age_band(), "admission_year": F.year("admission_date").cast("bigint")}))
+            .withColumns({"age_band": age_band(), "admission_year": F.year("admission_date").cast("bigint")})
+            .select("patient_id", *GROUP, *_SHOWN))
 
 
 def group_sizes(grouped: DataFrame) -> DataFrame:
@@ -44,6 +46,7 @@ def shareable(grouped: DataFrame, sizes: DataFrame, secret: str, k: int = 5) ->
     same = F.lit(True)
     for c in GROUP:
         same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
-    columns = ["person", *GROUP, "disease_name", "stay_days", "treatment_cost"]
-    rows = grouped.join(large, same, "left_semi").withColumn("person", pseudonym(F.col("patient_id"), secret)).select(*columns)
-    return rows.repartitionByRange("person").sortWithinPartitions(*columns)
+    columns = ["person", *GROUP, *_SHOWN]
+    # Digests are moved and sorted as bytes, which take half the room of their text and have the same order.
+    rows = grouped.join(large, same, "left_semi").withColumn("person", F.unhex(pseudonym(F.col("patient_id"), secret))).select(*columns)
+    return rows.repartitionByRange("person").sortWithinPartitions(*columns).withColumn("person", F.lower(F.hex("person")))
