@@ -5,9 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 from carestar import schemas
-from carestar.operators.cleaning import silver_rows
+from pyspark.sql import functions as F
+
+from carestar.operators.cleaning import clean_of_latest, rejected_of_latest, rejected_rows, silver_rows, with_latest
+from carestar.operators.facts import facts_continued, facts_of_versions
 from carestar.operators.quality import exact_repeats, restated_lines
+from carestar.operators.scd2 import continue_history
+from carestar.operators.sharing import grouped_for_sharing
 from carestar.plans.stages import raw_rows
+from carestar.session import small_splits
 
 
 def _plan(df) -> str:
@@ -44,3 +50,49 @@ def test_copies_go_before_restated_lines_are_paired(spark):
     assert [(r["correction_seq"], r["earlier_seq"], r["cost_changed"]) for r in found.collect()] == [(2, 1, True)]
     plan = _plan(found)
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_one_move_of_the_rows_serves_the_raw_and_the_clean_table(spark, tmp_path):
+    # Made up for the test: a replaced line, an exact copy, a latest line without a date, and two without an id.
+    day, at, rest = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), ("Ann", "40", "F", "North", "Flu")
+    rows = [(seq, "a.csv", day, at, patient, *rest, day, left, "10") for seq, patient, left in (
+        (1, "7", day), (2, "7.0", day), (2, "7.0", day), (3, "8", day), (4, "8", None), (5, None, day), (6, "x", day), (7, "9", day))]
+    extracted, now = spark.createDataFrame(rows, schemas.EXTRACTED), dt.datetime(2024, 1, 2)
+    raw = raw_rows(extracted, now)
+    for most in (8, 5_000_000):
+        path = f"{tmp_path}/{most}"
+        raw_rows(with_latest(extracted, most), now).write.parquet(path)
+        stored = spark.read.schema(schemas.RANKED_RAW).parquet(path)
+        assert sorted(stored.drop("latest").collect(), key=repr) == sorted(raw.collect(), key=repr)
+        for got, want in ((clean_of_latest(stored), silver_rows(raw)), (rejected_of_latest(stored), rejected_rows(raw))):
+            assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr) != []
+            assert not any(step in _plan(got) for step in ("Window", "Repartition", "Join"))
+
+
+def test_facts_meet_their_versions_without_names(spark):
+    # Made up for the test: patient 1 has an open version that starts after the loaded days, patient 2 changes, 3 has no hospital at first.
+    days, end = [dt.date(2024, 1, n) for n in (1, 2, 3)], dt.date(9999, 12, 31)
+    start = spark.createDataFrame([(4, 1, "Ann", 40, "F", dt.date(2024, 6, 1), end, True)], schemas.DIM_PATIENT)
+    seen = [(1, "Ann", "North", 0), (1, "Anne", "North", 1), (2, "Bo", "South", 0), (2, "Bo", "North", 1), (2, "Bob", "North", 2), (3, "Cy", None, 0), (3, "Cy", "South", 2)]
+    clean = spark.createDataFrame([(p, name, 40, "F", hospital, "Flu", days[0], days[1], 1, None, days[n], "") for p, name, hospital, n in seen], schemas.CLEAN)
+    dims = (spark.createDataFrame([(1, "North"), (2, "South")], schemas.DIM_HOSPITAL), spark.createDataFrame([(1, "Flu")], schemas.DIM_DISEASE),
+            spark.createDataFrame([(n + 1, d, 1, 1, 1, 2024) for n, d in enumerate(days)], schemas.DIM_DATE))
+    patients = continue_history(start, clean)
+    got = facts_of_versions(start, patients.where("patient_sk > 4"), clean, *dims)
+    want = facts_continued(start, clean, patients, *dims).select(*got.columns)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr) and got.count() == 6
+    plan = _plan(got).splitlines()
+    moved = plan[next(i for i, line in enumerate(plan) if "Sort [batch_date" in line) + 1]
+    assert "Project" in moved and "hospital_sk" in moved and "patient_name" not in moved
+
+
+def test_only_what_an_extract_shows_is_written_for_it(spark):
+    facts = spark.createDataFrame([], schemas.FACT_VIEW).withColumns({c: F.lit("") for c in ("patient_name", "gender", "record_hash")}).withColumn("age", F.lit(1))
+    assert not {"patient_name", "record_hash", "version_from"} & set(grouped_for_sharing(facts).columns)
+
+
+def test_small_splits_end_with_their_block(spark):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with small_splits(spark):
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
