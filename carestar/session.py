@@ -24,19 +24,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 @contextmanager
-def small_splits(spark: SparkSession, size: str = "16m") -> Iterator[None]:
-    """Inside the block files are read in pieces of ``size``.
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block files are read in small pieces, while as many small files as usual share a task.
 
     Encounter lines take fifteen times more room in memory than in their files, so tasks that sort a piece of the
     usual size would spill.
     """
-    key = "spark.sql.files.maxPartitionBytes"
-    before = spark.conf.get(key)
-    spark.conf.set(key, size)
+    sizes = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "512k"}
+    before = {key: spark.conf.get(key) for key in sizes}
+    for key, size in sizes.items():
+        spark.conf.set(key, size)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, size in before.items():
+            spark.conf.set(key, size)
 
 
 def own_session(spark: SparkSession) -> SparkSession:
