@@ -12,8 +12,11 @@ from carestar.operators.facts import facts_continued, facts_of_versions
 from carestar.operators.quality import exact_repeats, restated_lines
 from carestar.operators.scd2 import continue_history
 from carestar.operators.sharing import grouped_for_sharing
+from carestar.plans import batches, stages
 from carestar.plans.stages import raw_rows
 from carestar.session import small_splits
+from carestar.sources.tables import Warehouse
+from tests.test_pipeline import D2, feed
 
 
 def _plan(df) -> str:
@@ -96,3 +99,26 @@ def test_small_splits_end_with_their_block(spark):
     with small_splits(spark):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def _below(df, node: str) -> str:
+    """The step of a plan that feeds the first ``node``."""
+    plan = _plan(df).splitlines()
+    return plan[next(i for i, line in enumerate(plan) if node in line) + 1]
+
+
+def test_landed_rows_move_without_a_second_copy_of_their_id(spark):
+    # Made up for the test.
+    row = (1, "a.csv", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2), "7", "Ann", "40", "F", "North", "Flu", dt.date(2024, 1, 1), dt.date(2024, 1, 3), "10")
+    moved = _below(with_latest(spark.createDataFrame([row], schemas.EXTRACTED), 1), "Repartition")
+    assert "patient_id#" in moved and " _id#" not in moved
+
+
+def test_a_reloaded_day_sends_its_few_patients_to_the_others(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    batches.run_batches(wh, *feed(spark))
+    before, plans, write = batches.stored_view(wh).collect(), {}, wh.replace_table
+    monkeypatch.setattr(wh, "replace_table", lambda df, name: plans.setdefault(name, _plan(df)) and write(df, name))
+    stages.gold_stage(wh, D2)
+    assert "rightHint=(strategy=broadcast)" in plans[stages.DIM_PATIENT]
+    assert sorted(batches.stored_view(wh).collect(), key=repr) == sorted(before, key=repr) != []
