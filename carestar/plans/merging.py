@@ -25,13 +25,14 @@ def merge_hospitals(wh: Warehouse) -> DataFrame:
     merged = (counted.withColumns({"kept_sk": F.first("hospital_sk").over(same), "kept_name": F.first("hospital_name").over(same)})
               .where("hospital_sk <> kept_sk").checkpoint())
     if not merged.isEmpty():
-        keys = merged.select("hospital_sk", "kept_sk")
+        keys = F.broadcast(merged.select("hospital_sk", "kept_sk"))
         # At most one value for each batch day.
         days = [r[0] for r in facts.join(keys, "hospital_sk", "left_semi").select("batch_date").distinct().collect()]
         with wh.published_together():
             if days:
                 repointed = (stages.read(wh, stages.FACT, days).join(keys, "hospital_sk", "left")
                              .withColumn("hospital_sk", F.coalesce("kept_sk", "hospital_sk")).select(*facts.columns))
-                wh.replace_days(repointed, stages.FACT, days)
+                # Stored days are read as they lie, so their rows need no move.
+                wh.replace_days(repointed, stages.FACT, days, clustered=True)
             wh.replace_table(hospitals.join(keys, "hospital_sk", "left_anti").select(*hospitals.columns), stages.DIM_HOSPITAL)
     return merged.select("hospital_name", "kept_name", F.col("n").alias("facts_moved"))

@@ -12,7 +12,7 @@ from carestar.operators.facts import facts_continued, facts_of_versions
 from carestar.operators.quality import exact_repeats, restated_lines
 from carestar.operators.scd2 import continue_history
 from carestar.operators.sharing import grouped_for_sharing
-from carestar.plans import batches, stages
+from carestar.plans import batches, merging, stages
 from carestar.plans.stages import raw_rows
 from carestar.session import small_splits
 from carestar.sources.tables import Warehouse
@@ -122,3 +122,14 @@ def test_a_reloaded_day_sends_its_few_patients_to_the_others(spark, tmp_path, mo
     stages.gold_stage(wh, D2)
     assert "rightHint=(strategy=broadcast)" in plans[stages.DIM_PATIENT]
     assert sorted(batches.stored_view(wh).collect(), key=repr) == sorted(before, key=repr) != []
+
+
+def test_facts_of_merged_hospitals_stay_where_they_lie(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    batches.run_batches(wh, *feed(spark))
+    first, second = [r["hospital_name"] for r in stages.read(wh, stages.DIM_HOSPITAL).orderBy("hospital_name").take(2)]
+    wh.replace_table(stages.read(wh, stages.DIM_HOSPITAL).replace({second: first.swapcase()}, subset=["hospital_name"]), stages.DIM_HOSPITAL)
+    written, store = [], wh._store
+    monkeypatch.setattr(wh, "_store", lambda df, folder, by_day: written.append(_plan(df)) or store(df, folder, by_day))
+    assert merging.merge_hospitals(wh).count() == 1
+    assert len(written) == 2 and not any("Rebalance" in plan for plan in written) and "broadcast" in written[0]
