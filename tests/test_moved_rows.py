@@ -133,3 +133,18 @@ def test_facts_of_merged_hospitals_stay_where_they_lie(spark, tmp_path, monkeypa
     monkeypatch.setattr(wh, "_store", lambda df, folder, by_day: written.append(_plan(df)) or store(df, folder, by_day))
     assert merging.merge_hospitals(wh).count() == 1
     assert len(written) == 2 and not any("Rebalance" in plan for plan in written) and "broadcast" in written[0]
+
+
+def test_only_facts_with_shared_keys_meet_their_clean_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    batches.run_batches(wh, *feed(spark))
+    want = sorted(batches.stored_view(wh).drop("hospital_sk").collect(), key=repr)
+    members = stages.read(wh, stages.DIM_HOSPITAL)
+    one, other = [r["hospital_sk"] for r in members.orderBy("hospital_sk").take(2)]
+    # Two members get one key, as earlier loads may have left them.
+    for name in (stages.DIM_HOSPITAL, stages.FACT):
+        df = stages.read(wh, name).withColumn("hospital_sk", F.when(F.col("hospital_sk") == other, one).otherwise(F.col("hospital_sk")))
+        wh.write_partitioned(df, name) if name == stages.FACT else wh.replace_table(df, name)
+    got = batches.facts_by_clean_row(wh)
+    assert sorted(got.drop("hospital_sk").collect(), key=repr) == want != []
+    assert "Union" in _plan(got)
