@@ -12,6 +12,7 @@ from carestar.operators.facts import facts_continued, facts_of_versions
 from carestar.operators.quality import exact_repeats, restated_lines
 from carestar.operators.scd2 import continue_history
 from carestar.operators.sharing import grouped_for_sharing
+from carestar.operators.records import patient_records
 from carestar.plans import batches, merging, stages
 from carestar.plans.stages import raw_rows
 from carestar.session import small_splits
@@ -148,3 +149,13 @@ def test_only_facts_with_shared_keys_meet_their_clean_rows(spark, tmp_path):
     got = batches.facts_by_clean_row(wh)
     assert sorted(got.drop("hospital_sk").collect(), key=repr) == want != []
     assert "Union" in _plan(got)
+
+
+def test_facts_move_to_their_patient_before_names_join_them(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "warehouse"))
+    batches.run_batches(wh, *feed(spark))
+    facts = batches.stored_view(wh, by_patient=True)
+    assert "hospital_name" not in _below(facts, "Repartition")
+    versions = stages.read(wh, stages.DIM_PATIENT)
+    want = patient_records(versions, batches.stored_view(wh)).collect()
+    assert sorted(patient_records(versions, facts).collect(), key=repr) == sorted(want, key=repr) != []
