@@ -9,13 +9,16 @@ Spark's driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar import schemas
 from carestar.functions import null_token
-from carestar.sources.feed import header_flags, header_names
+from carestar.sources.feed import header_names
 
 # CSV dialect shared by writer and reader: a header line, quoted fields with doubled quotes,
 # surrounding spaces kept, NULL as an empty field (an empty string is written as "").
@@ -52,15 +55,13 @@ def read_landed(spark: SparkSession, root: str, manifest: DataFrame, width: int,
     relative = F.substring_index(F.url_decode(path), base.split(":")[-1].lstrip("/"), -1)
     ident = file_id(path) if file_id is not None else relative
     lines = lines.withColumn("source_file", ident)
-    flags = header_flags(manifest)
-    files = manifest.select("source_file", "batch_date", header_names().alias("_names")).join(flags, "source_file")
-    j = lines.join(files, "source_file")
-    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    cols = []
-    for c in schemas.SOURCE_COLUMNS:
-        pos = F.array_position(F.col("_names"), c)
-        cols.append(null_token(F.when(pos > 0, F.element_at(fields, pos.cast("int")))).alias(c))
-    rows = j.where(F.col("loadable")).select("source_file", "batch_date", *cols)
+    # Each source column's place in a file's header is looked up once for the file, not for each of its lines.
+    places = {c: F.nullif(F.array_position(header_names(), F.lit(c)).cast("int"), F.lit(0)) for c in schemas.SOURCE_COLUMNS}
+    loadable = reduce(and_, [places[c].isNotNull() for c in schemas.REQUIRED_COLUMNS])
+    files = manifest.select("source_file", "batch_date", loadable.alias("loadable"), *[at.alias(f"_at_{c}") for c, at in places.items()])
+    fields = [F.col(f"_c{i}") for i in range(width)]
+    cols = [null_token(F.elt(F.col(f"_at_{c}"), *fields)).alias(c) for c in schemas.SOURCE_COLUMNS]
+    rows = lines.join(files.where("loadable"), "source_file").select("source_file", "batch_date", *cols)
     unreadable = files.where(~F.col("loadable")).select(
         "source_file", "batch_date", F.lit("header lacks a stay-date column").alias("reason"))
     return rows, unreadable

@@ -16,6 +16,7 @@ from carestar.operators.records import patient_records
 from carestar.plans import batches, merging, stages
 from carestar.plans.stages import raw_rows
 from carestar.session import small_splits
+from carestar.sources.csv_files import read_landed
 from carestar.sources.tables import Warehouse
 from tests.test_pipeline import D2, feed
 
@@ -159,3 +160,19 @@ def test_facts_move_to_their_patient_before_names_join_them(spark, tmp_path):
     versions = stages.read(wh, stages.DIM_PATIENT)
     want = patient_records(versions, batches.stored_view(wh)).collect()
     assert sorted(patient_records(versions, facts).collect(), key=repr) == sorted(want, key=repr) != []
+
+
+def test_places_of_columns_are_looked_up_once_for_each_file(spark, tmp_path):
+    # Made up for the test: two column orders, one with an extra column and without a cost.
+    headers = {"a.csv": "patient_id,patient_name,age,gender,hospital,disease,admission_date,discharge_date,treatment_cost",
+               "b.csv": "ward,discharge_date,admission_date,patient_name,patient_id,age,gender,hospital,disease", "c.csv": "patient_id,admission_date"}
+    lines = {"a.csv": "7,Ann,40,F,North,Flu,2024-01-01,2024-01-03,NA", "b.csv": "W,2024-01-03,2024-01-01,Ann,7,40,F,North,Flu", "c.csv": "7,2024-01-01"}
+    day, at = dt.date(2024, 1, 1), dt.datetime(2024, 1, 2)
+    for name, header in headers.items():
+        (tmp_path / name).write_text(f"{header}\n{lines[name]}\n")
+    manifest = spark.createDataFrame([(name, day, at, header, 1, 1) for name, header in headers.items()], schemas.MANIFEST)
+    rows, unreadable = read_landed(spark, str(tmp_path), manifest, 9)
+    want = (day, "7", "Ann", "40", "F", "North", "Flu", "2024-01-01", "2024-01-03", None)
+    assert sorted(map(tuple, rows.collect())) == [("a.csv", *want), ("b.csv", *want)]
+    assert [r["source_file"] for r in unreadable.collect()] == ["c.csv"]
+    assert "element_at" not in _plan(rows)
